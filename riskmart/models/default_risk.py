@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +60,13 @@ def train_and_score(silver_loans: DataFrame, features: DataFrame) -> DataFrame:
 
     Returns loan_id, Customer_ID, snapshot_date, label, split and the
     predicted probability of default.
+
+    Fitting is a Spark ML pipeline (median imputation, scaling by standard
+    deviation, logistic regression).  Scoring applies the fitted parameters
+    as one column expression, ``1 / (1 + exp(-(b + sum(w_i * x_i / s_i))))``
+    with missing ``x_i`` replaced by their training medians: it runs inside
+    whole-stage code generation, needs no vector columns, and ships only the
+    parameters (one number per feature) with the plan.
     """
     rows = training_rows(silver_loans, features)
     columns = list(NUMERIC_FEATURES)
@@ -74,13 +80,22 @@ def train_and_score(silver_loans: DataFrame, features: DataFrame) -> DataFrame:
         ]
     )
     train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    model = pipeline.fit(train)
-    scored = model.transform(rows.withColumn("label", F.col("label").cast("double")))
-    return scored.select(
+    imputer, _, scaler, regression = pipeline.fit(train).stages
+    medians = imputer.surrogateDF.first().asDict()
+    deviations = scaler.std.toArray()
+    weights = regression.coefficients.toArray()
+    score = F.lit(float(regression.intercept))
+    for name, deviation, weight in zip(columns, deviations, weights):
+        if deviation == 0.0 or weight == 0.0:
+            continue
+        x = F.col(name)
+        filled = F.when(x.isNull() | F.isnan(x), F.lit(medians[name])).otherwise(x)
+        score = score + filled * F.lit(float(weight) / float(deviation))
+    return rows.select(
         "loan_id",
         "Customer_ID",
         "snapshot_date",
         F.col("label").cast("int").alias("label"),
         "split",
-        vector_to_array("probability")[1].alias("probability"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-score))).alias("probability"),
     )

@@ -32,7 +32,9 @@ from riskmart.schemas import (
     ATTRIBUTES,
     LABEL_SCHEMA,
     LOANS,
+    SILVER_ATTRIBUTE_SCHEMA,
     SILVER_CLICKSTREAM_SCHEMA,
+    SILVER_FINANCIAL_SCHEMA,
     SILVER_LOAN_SCHEMA,
     SNAPSHOT,
 )
@@ -146,17 +148,42 @@ def first_delinquency_stream(
     )
 
 
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:
+    """A table written by the file sink, as a stream of its committed files."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(path)
+        .select(schema.fieldNames())
+    )
+
+
 def feature_store_stream(spark: SparkSession, folder: str, out: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Feature rows built as clickstream, financial and attribute rows land.
 
-    A stream-stream inner join on customer and month: each side's rows wait
-    in the join state for their partners, so the result does not depend on
-    which side lands first.  With no lateness cutoff the state keeps every
-    profile; a watermark on the month would bound it.
+    Two stages, as in the layered batch build.  Each source is first cleaned
+    into its own silver table as its rows land; the gold stream then reads
+    those silver tables as streams, so its plan holds plain typed columns
+    rather than every repair rule (a plan joining the repair expressions of
+    three sources is slow to optimise, once per micro-batch).
+
+    The join is a stream-stream inner join on customer and month: each side's
+    rows wait in the join state for their partners, so the result does not
+    depend on which side lands first.  With no lateness cutoff the state
+    keeps every profile; a watermark on the month would bound it.
     """
+    silver_tables = {}
+    for table, name, clean, schema in (
+        (FINANCIALS, "silver_financials", silver.silver_financials, SILVER_FINANCIAL_SCHEMA),
+        (ATTRIBUTES, "silver_attributes", silver.silver_attributes, SILVER_ATTRIBUTE_SCHEMA),
+        (CLICKSTREAM, "silver_clickstream", silver.silver_clickstream, SILVER_CLICKSTREAM_SCHEMA),
+    ):
+        silver_path = f"{out}/{name}"
+        append_to_table(_silver_stream(spark, folder, table, clean, start, end), silver_path)
+        silver_tables[name] = read_table_stream(spark, silver_path, schema)
     path = f"{out}/feature_store"
-    fin = _silver_stream(spark, folder, FINANCIALS, silver.silver_financials, start, end)
-    attr = _silver_stream(spark, folder, ATTRIBUTES, silver.silver_attributes, start, end)
-    click = _silver_stream(spark, folder, CLICKSTREAM, silver.silver_clickstream, start, end)
-    append_to_table(gold.feature_store(fin, attr, click), path)
+    rows = gold.feature_store(
+        silver_tables["silver_financials"], silver_tables["silver_attributes"], silver_tables["silver_clickstream"]
+    )
+    append_to_table(rows, path)
     return _read_table(spark, path, FEATURE_STORE_SCHEMA)
