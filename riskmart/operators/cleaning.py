@@ -83,6 +83,19 @@ def nulls_for_na_tokens(df: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, with its columns computed before any later filter.
+
+    Catalyst pushes a filter on derived columns below the projection that
+    derives them and inlines their expressions, so every parse would run
+    twice per row: once in the filter, once in the projection.  Passing the
+    row through a one-element generator (``inline`` of a single struct)
+    stops that: a filter on a generator's output cannot move below it, so it
+    reads the values already computed.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def financial_in_range() -> Column:
     """Financial rows kept by silver: income and salary not negative, bank
     accounts 1 to 20, credit cards 0 to 20, loans 0 to 20."""

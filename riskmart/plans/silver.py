@@ -16,6 +16,7 @@ from riskmart.operators.cleaning import (
     age_in_range,
     any_missing,
     cast_schema,
+    computed_once,
     financial_in_range,
     loan_type_counts,
     nulls_for_na_tokens,
@@ -51,7 +52,8 @@ def silver_loans(loans: DataFrame) -> DataFrame:
 
 def repaired_financials(fin: DataFrame) -> DataFrame:
     """Financial rows after every repair, before any row is dropped, with the
-    reason silver would drop each row (NULL for rows it keeps)."""
+    reason silver would drop each row (NULL for rows it keeps).  The rows are
+    computed once, so filters on the reason do not parse the text again."""
     raw_columns = fin.columns
     cleaned = with_loan_items(nulls_for_na_tokens(fin))
     items = F.col("_items")
@@ -70,7 +72,7 @@ def repaired_financials(fin: DataFrame) -> DataFrame:
     reason = F.when(any_missing(repaired, output), F.lit("missing_value")).when(
         ~financial_in_range(), F.lit("out_of_range")
     )
-    return repaired.withColumn(REASON, reason)
+    return computed_once(repaired.withColumn(REASON, reason))
 
 
 def silver_financials(fin: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def repaired_attributes(attr: DataFrame) -> DataFrame:
     reason = F.when(any_missing(repaired, output), F.lit("missing_value")).when(
         ~age_in_range(), F.lit("age_out_of_range")
     )
-    return repaired.withColumn(REASON, reason)
+    return computed_once(repaired.withColumn(REASON, reason))
 
 
 def silver_attributes(attr: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskmart import runs
 from riskmart.functions.text import plain_number
+from riskmart.operators.cleaning import computed_once
 from riskmart.plans import silver
 from riskmart.schemas import FEATURE_STORE_SCHEMA
 from riskmart.sources.raw import read_source
@@ -115,3 +116,14 @@ def test_model_scores_every_joined_loan_and_beats_chance(spark, data_root):
         pytest.skip("held-out loans carry a single label")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC")
     assert evaluator.evaluate(test) > 0.5
+
+
+def test_computed_once_keeps_rows_and_stops_filter_pushdown(spark):
+    # Made-up rows: a text column whose parse a later filter reads.
+    df = spark.createDataFrame([("1,234",), ("x",), (None,), ("1,234",)], "raw string")
+    parsed = df.select(F.regexp_extract("raw", "[0-9]+", 0).alias("digits"))
+    once = computed_once(parsed)
+    assert once.schema == parsed.schema
+    assert bag(once) == bag(parsed)
+    plan = once.where(F.col("digits") != "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("Generate")
