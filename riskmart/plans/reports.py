@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import months_between_starts
@@ -96,6 +96,44 @@ def delinquency_transitions(silver_loans: DataFrame) -> DataFrame:
     return pairs.groupBy("from_missed", "to_missed").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def dpd_bucket(dpd: str = "dpd") -> Column:
+    """Days-past-due bucket of a loan row: current, 1-29, 30-59, 60-89, 90+,
+    or unknown when days past due is undefined."""
+    d = F.col(dpd)
+    return (
+        F.when(d.isNull(), F.lit("unknown"))
+        .when(d >= 90, F.lit("90+"))
+        .when(d >= 60, F.lit("60-89"))
+        .when(d >= 30, F.lit("30-59"))
+        .when(d >= 1, F.lit("1-29"))
+        .otherwise(F.lit("current"))
+    )
+
+
+def roll_rate_by_month(silver_loans: DataFrame) -> DataFrame:
+    """Per snapshot month, how loans move between days-past-due buckets by
+    the next month's snapshot: the roll-forward, cure and stay rates.
+
+    Each loan's distinct (month, bucket) states are joined to its states one
+    month later on (loan_id, month) together, so only adjacent months pair
+    and repeated deliveries of a state count once.  ``share`` is the part of
+    the month's transitions out of ``from_bucket`` that land in
+    ``to_bucket``; its denominator is a window over the aggregated counts,
+    a handful of rows per month.
+    """
+    states = silver_loans.select("loan_id", "snapshot_date", dpd_bucket().alias("bucket")).distinct()
+    current = states.select("loan_id", "snapshot_date", F.col("bucket").alias("from_bucket"))
+    following = states.select(
+        "loan_id", F.add_months("snapshot_date", -1).alias("snapshot_date"), F.col("bucket").alias("to_bucket")
+    )
+    pairs = current.join(following, ["loan_id", "snapshot_date"], "inner")
+    counts = pairs.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    out_of = F.sum("loans").over(Window.partitionBy("snapshot_date", "from_bucket"))
+    return counts.select(
+        "snapshot_date", "from_bucket", "to_bucket", "loans", (F.col("loans") / out_of).alias("share")
+    )
+
+
 def delinquency_summary_by_month(silver_loans: DataFrame) -> DataFrame:
     """Loans, overdue loans, loans 60+ days past due and arrears per month."""
     per_loan = silver_loans.groupBy("snapshot_date", "loan_id").agg(

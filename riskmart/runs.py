@@ -320,6 +320,10 @@ def delinquency_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delinquency_transitions(silver_loans_rows(spark, folder))
 
 
+def roll_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.roll_rate_by_month(silver_loans_rows(spark, folder))
+
+
 def delinquency_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delinquency_summary_by_month(silver_loans_rows(spark, folder))
 
