@@ -137,7 +137,8 @@ def without_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFram
     spans = F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1))
     later = stored(later.groupBy("doc").agg(F.array_distinct(F.flatten(spans)).alias("deleted")), JOB)
     documents = documents.drop("deleted_lines")
-    found = documents.withColumn("doc", _document_key()).join(later, "doc", "left")
+    # The table of deletions grows with the corpus, so it is never broadcast.
+    found = documents.withColumn("doc", _document_key()).join(later.hint("merge"), "doc", "left")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
     text = F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
