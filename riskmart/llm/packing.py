@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations_with_replacement
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,36 +29,69 @@ from riskmart.llm.runtime import Memo, stored
 PER_SEQUENCE = 3
 #: Groups of equal cardinality that large lengths are rounded up in.
 GROUPS = 45
+#: Texts whose new words are tokenized together.
+TEXTS_AT_ONCE = 500
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, ids binary"
 
 
 class WordIds:
-    """Token ids of whole texts for vocabularies that drop white space, which
-    lets every word be tokenized once and remembered."""
+    """Token ids of whole texts for vocabularies that drop white space and mark
+    word ends, which lets every word be tokenized once and remembered."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.words = Memo(self._encode, 700_000)
-        self.chunks = Memo(self._chunk)
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocab.values()), bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        self.words = Memo(self._one, 700_000)
+        self.chunks = Memo(self._chunk, 600_000)
 
-    def _encode(self, text: str) -> bytes:
+    def _one(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode()
-        word, mark = text[:-1], text[-1]
-        if mark in ".," and word.isascii() and word.isalpha():
-            return self.words[word] + self.words[mark]
-        return self.words[text]
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize plain words in one call; each gives ids up to one word end."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):  # else each is tokenized by itself when asked for
+            octets, at = ids.tobytes(), 0
+            for word, end in zip(words, (4 * ends).tolist()):
+                self.words[word] = octets[at:end]
+                at = end
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        octets = text.encode()
-        if b"<|" not in octets:  # special tokens are found before letters become lower-case
-            octets = octets.lower()
-        return b"".join(map(self.chunks.__getitem__, octets.split()))
+    def _chunk(self, chunk: bytes) -> bytes:
+        word, mark = _parted(chunk)
+        return self.words[word] + self.words[mark] if mark else self.words[word]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        known, split, new = self.chunks, [], set()
+        for text in texts:
+            octets = text.encode()
+            if b"<|" not in octets:  # special tokens are found before letters become lower-case
+                octets = octets.lower()
+            chunks = octets.split()
+            found = list(map(known.get, chunks))
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            new.update([chunks[i] for i in missing])
+            split.append((chunks, found, missing))
+        words = {_parted(c)[0] for c in new if c not in known.older}
+        words = [w for w in words if w not in self.words and w not in self.words.older and w.lower().isalpha()]
+        if words:
+            self._learn(words)
+        for chunks, found, missing in split:
+            for i in missing:
+                found[i] = known[chunks[i]]
+            yield b"".join(found)
+
+
+def _parted(chunk: bytes) -> tuple[str, str]:
+    """A word and the punctuation after it, which are tokenized apart."""
+    text = chunk.decode()
+    word = text.rstrip(punctuation)
+    return (word, text[len(word):]) if word.lower().isalpha() else (text, "")
 
 
 @lru_cache(maxsize=2)
@@ -74,12 +108,14 @@ def token_pieces(documents: DataFrame, vocabulary: str, size: int, with_ids: boo
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, width = word_ids(spec.value).encode, 4 * size
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + bytes(4)
-                for piece, at in enumerate(range(0, len(ids), width)):
-                    own = ids[at:at + width]
-                    rows.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own), own if with_ids else None))
+            rows, docs = [], iter(batch["doc_id"].to_pylist())
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [text or "" for text in batch["text"][first:first + TEXTS_AT_ONCE].to_pylist()]
+                for ids, doc in zip(encode(texts), docs):
+                    ids += bytes(4)
+                    for piece, at in enumerate(range(0, len(ids), width)):
+                        own = ids[at:at + width]
+                        rows.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own), own if with_ids else None))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
