@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm.runtime import Memo
+from riskmart.llm.runtime import Memo, alone
 
 #: How byte-level vocabularies split text into words before they merge bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -173,7 +173,7 @@ def pair_ids(spark: SparkSession, text: str | Column, vocabulary: str) -> Column
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encode = pair_encoder(spec.value).encode
+        encode = alone(pair_encoder(spec.value)).encode
         return pa.array((encode(t.as_py() or "") for t in texts), pa.binary())
 
     return ids(text)
@@ -203,7 +203,7 @@ def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def digests(texts: pa.Array) -> pa.Array:
-        encoder, out = pair_encoder(spec.value), []
+        encoder, out = alone(pair_encoder(spec.value)), []
         for text in texts:
             ids = encoder.encode(text.as_py() or "")
             decoded = encoder.decode(ids).decode("utf-8", "replace").encode()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskmart.llm.runtime import Memo, stored
+from riskmart.llm.runtime import Memo, alone, stored
 
 #: Large pieces are those of which at most so many fit into a sequence.
 PER_SEQUENCE = 3
@@ -106,7 +106,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, size: int, with_ids: boo
     spec = documents.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, width = word_ids(spec.value).encode, 4 * size
+        encode, width = alone(word_ids(spec.value)).encode, 4 * size
         for batch in batches:
             rows, docs = [], iter(batch["doc_id"].to_pylist())
             for first in range(0, len(batch), TEXTS_AT_ONCE):

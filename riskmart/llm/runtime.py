@@ -43,3 +43,21 @@ class Memo(dict):
             value = self.make(key)
         self[key] = value
         return value
+
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
+
+_last: list[object] = []
+
+
+def alone(owner):
+    """``owner``, after the memos of the operator that used this worker before
+    are emptied.  Spark keeps workers between stages, so memos would add up."""
+    if _last and _last[0] is not owner:
+        for memo in vars(_last[0]).values():
+            if isinstance(memo, Memo):
+                memo.forget()
+    _last[:] = [owner]
+    return owner

@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.runtime import Memo
+from riskmart.llm.runtime import Memo, alone
 
 #: Weight of a triple with a letter skipped, where one without has 1.
 DISCOUNT = 0.6
-LANDMARKS = 128
+LANDMARKS = 96
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\w)")
 GAP = re.compile(r"[\W_]+")
 
@@ -35,14 +35,21 @@ def sentences(text: str) -> list[list[str]]:
     return [s.split() for s in text.replace("\n", ". ").split(". ")]
 
 
-def triples(word: str) -> dict[str, float]:
-    """Weights of a word's letter triples, scaled to unit length."""
+def _triple_counts(word: str) -> dict[str, float]:
     word, found = "^" + word, {}
     for a, b, c, d in zip(word, word[1:], word[2:], word[3:] + " "):
-        found[a + b + c] = found.get(a + b + c, 0.0) + 1
+        ab = a + b
+        found[ab + c] = found.get(ab + c, 0.0) + 1
         if d != " ":
-            found[a + b + d] = found.get(a + b + d, 0.0) + DISCOUNT
-            found[a + c + d] = found.get(a + c + d, 0.0) + DISCOUNT
+            found[ab + d] = found.get(ab + d, 0.0) + DISCOUNT
+            acd = a + c + d
+            found[acd] = found.get(acd, 0.0) + DISCOUNT
+    return found
+
+
+def triples(word: str) -> dict[str, float]:
+    """Weights of a word's letter triples, scaled to unit length."""
+    found = _triple_counts(word)
     norm = math.sqrt(sum([v * v for v in found.values()])) or 1.0
     return {t: v / norm for t, v in found.items()}
 
@@ -53,19 +60,19 @@ class WordKernel:
     def __init__(self, landmarks: list[str]):
         known = [triples(word) for word in landmarks]
         self.rows = {t: i for i, t in enumerate(sorted(set().union(*known)))}
-        self.table = np.zeros((len(self.rows), len(landmarks)))
+        self.table = np.zeros((len(self.rows), len(landmarks)), np.float32)
         for i, own in enumerate(known):
             for triple, weight in own.items():
                 self.table[self.rows[triple], i] = weight
-        self.none = np.zeros(len(landmarks))
+        self.none = np.zeros(len(landmarks), np.float32)
 
     def __call__(self, word: str) -> np.ndarray:
-        rows, known = self.rows, triples(word)
+        rows, known = self.rows, _triple_counts(word)
         shared = [t for t in known if t in rows]
         if not shared:
             return self.none
-        alike = np.array([known[t] for t in shared]) @ self.table[[rows[t] for t in shared]]
-        alike *= alike
+        alike = np.array([known[t] for t in shared], np.float32) @ self.table.take([rows[t] for t in shared], 0)
+        alike *= alike / np.float32(sum([v * v for v in known.values()]))
         return alike * alike  # the fourth power: chance overlaps count for little
 
 
@@ -93,10 +100,10 @@ def choose_landmarks(documents: list[list[list[str]]], toxic: np.ndarray, count:
 
 def support_vector_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Linear machine with squared hinge loss by Newton steps; last weight is the bias."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
     w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
     for _ in range(30):
-        part = x[inside] * weight[inside, None]
+        part = x[inside] * weight[inside, None].astype(np.float32)
         w = np.linalg.solve(x[inside].T @ part + ridge * np.eye(len(w)), part.T @ y[inside])
         now = y * (x @ w) < 1
         if (now == inside).all() or not now.any():
@@ -154,16 +161,16 @@ def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel
     documents = [sentences(t) for t in texts]
     landmarks = choose_landmarks(documents, toxic)
     kernel = WordKernel(landmarks)
-    words = Memo(lambda word: kernel(GAP.sub("", word)), 1_000_000)
+    words = Memo(lambda word: kernel(GAP.sub("", word)), 50_000)
     between = np.array([kernel(w) for w in landmarks])
     values, vectors = np.linalg.eigh((between + between.T) / 2)
     whiten = vectors * (1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    rows = [np.array([np.sum([words[w] for w in s], axis=0) if s else kernel.none for s in d]) for d in documents]
-    owner = np.repeat(np.arange(len(rows)), list(map(len, rows)))
-    x = np.vstack(rows) @ whiten
+    x = np.array([np.sum([words[w] for w in s], axis=0) if s else kernel.none for d in documents for s in d], np.float32)
+    owner = np.repeat(np.arange(len(documents)), list(map(len, documents)))
+    telling = x[:, :len(landmarks) * 3 // 4].sum(axis=1)
+    x = x @ whiten.astype(np.float32)
     clean = np.flatnonzero(toxic[owner] == 0)
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    telling = np.vstack(rows)[:, :len(landmarks) * 3 // 4].sum(axis=1)
     for _ in range(passes):
         best = np.array([a + telling[a:b].argmax() for a, b in zip(starts, [*starts[1:], len(owner)])])
         used = np.concatenate([best[toxic == 1], clean])
@@ -185,7 +192,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     return documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:
+def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of either class, a bound
     that keeps the sample within the driver's memory at every corpus size.  The
     scores are then set to the rate of toxic documents among all labelled ones."""
@@ -205,7 +212,7 @@ def toxicity(documents: DataFrame, model: ToxicityModel):
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        score = shared.value.score
+        score = alone(shared.value).score
         return pa.array((score(t.as_py() or "") for t in texts), pa.float64())
 
     return scores("text")

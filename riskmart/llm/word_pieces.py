@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.byte_pair import byte_letters
-from riskmart.llm.runtime import Memo
+from riskmart.llm.runtime import Memo, alone
 
 
 class MatchCounter:
@@ -84,7 +84,7 @@ def piece_counts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.arrow_udf("struct<n_words:long,n_pieces:long>")
     def counts(texts: pa.Array) -> pa.Array:
-        known = match_counter(spec.value).words
+        known = alone(match_counter(spec.value)).words
         words = [(t.as_py() or "").encode().split() for t in texts]
         columns = [pa.array(map(len, words), pa.int64()), pa.array((sum(map(known.__getitem__, w)) for w in words), pa.int64())]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_pieces"])
