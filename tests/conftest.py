@@ -1,19 +1,14 @@
-"""Shared fixtures: one local Spark session, the delivered table folders, and
-a DuckDB connection with each delivered table registered as a view."""
+"""Shared fixtures: one local Spark session and the delivered table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_NAMES = ("lms_loan_daily", "features_financials", "features_attributes", "feature_clickstream")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
@@ -38,24 +33,3 @@ def spark() -> SparkSession:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
-
-
-def duck_views(folder: Path) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in SOURCE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder / (name + '.parquet')}')")
-    return con
-
-
-def normalise(value):
-    """Floats to ten significant digits, so sums in another order still compare."""
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.10g}")
-    return value
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples: order-free, repeats kept."""
-    return sorted((tuple(normalise(v) for v in row) for row in rows), key=repr)

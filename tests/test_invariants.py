@@ -15,7 +15,7 @@ from riskmart.plans import silver
 from riskmart.schemas import FEATURE_STORE_SCHEMA
 from riskmart.sources.raw import read_source
 
-from conftest import as_bag
+from table_comparison import as_bag
 
 TABLE_SETS = ["sf0.001", "odd"]
 

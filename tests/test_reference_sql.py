@@ -9,7 +9,7 @@ import pytest
 from riskmart import runs
 from riskmart.sql import oracle_queries
 
-from conftest import as_bag, duck_views
+from table_comparison import as_bag, duck_views
 
 QUERIES = sorted(oracle_queries())
 ORDERED = {"bad_rate_curve", "head_rows"}
