@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from riskmart.llm import jobs, line_dedup, packing, secret_scan, simhash, toxicity
 from riskmart.llm.runtime import stored
 
+#: Words that a Python worker remembers in a stage.  Executors also hold what the
+#: stages before left in memory, so it is lower than for an operator by itself.
+REMEMBERED_WORDS = 150_000
+
 
 def _recounted(documents: DataFrame) -> DataFrame:
     """``n_chars`` as the changed texts have it."""
@@ -24,7 +28,7 @@ def _recounted(documents: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model calls toxic."""
     model = toxicity.toxicity_model(docs, jobs.training_labels(spark, sf_dir))
-    return docs.where(toxicity.toxicity(docs, model) < 0.5)
+    return docs.where(toxicity.toxicity(docs, model, REMEMBERED_WORDS) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A place in a training sequence for every piece of every document."""
-    return packing.packed_sequences(docs, jobs.vocabulary(jobs.PACKING_VOCABULARY), jobs.SEQUENCE_TOKENS)
+    return packing.packed_sequences(docs, jobs.vocabulary(jobs.PACKING_VOCABULARY), jobs.SEQUENCE_TOKENS, remembered=REMEMBERED_WORDS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -100,13 +100,13 @@ def word_ids(spec: str) -> WordIds:
     return WordIds(spec)
 
 
-def token_pieces(documents: DataFrame, vocabulary: str, size: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: str, size: int, with_ids: bool = False, remembered: int | None = None) -> DataFrame:
     """One row per piece of at most ``size`` tokens.  A document is its ids, then
     id 0; only longer ones are cut.  ``ids`` stays null unless asked for."""
     spec = documents.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, width = alone(word_ids(spec.value)).encode, 4 * size
+        encode, width = alone(word_ids(spec.value), remembered).encode, 4 * size
         for batch in batches:
             rows, docs = [], iter(batch["doc_id"].to_pylist())
             for first in range(0, len(batch), TEXTS_AT_ONCE):
@@ -246,7 +246,9 @@ def _places(plan: SequencePlan):
     return place
 
 
-def packed_sequences(documents: DataFrame, vocabulary: str, size: int = 2048, with_ids: bool = False) -> DataFrame:
+def packed_sequences(
+    documents: DataFrame, vocabulary: str, size: int = 2048, with_ids: bool = False, remembered: int | None = None
+) -> DataFrame:
     """Places for all documents in sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start`` (tokens of its
@@ -254,8 +256,10 @@ def packed_sequences(documents: DataFrame, vocabulary: str, size: int = 2048, wi
     ``offset``, with ``ids`` (little-endian unsigned 32-bit) if asked for.  A
     null or empty text is one piece that holds only id 0.  Repeated rows are
     packed each; other columns are ignored; an empty table gives an empty result.
+    Workers remember fewer words with a lower ``remembered``, which takes less
+    memory and more time and changes no result.
     """
-    pieces = token_pieces(documents, vocabulary, size, with_ids).withColumn("lane", F.spark_partition_id())
+    pieces = token_pieces(documents, vocabulary, size, with_ids, remembered).withColumn("lane", F.spark_partition_id())
     pieces = stored(pieces if with_ids else pieces.drop("ids"), "packing")
     lanes = stored(pieces.groupBy("lane", "length").agg(F.count("*").alias("members")), "packing")
     counts = {r["length"]: r["members"] for r in lanes.groupBy("length").agg(F.sum("members").alias("members")).collect()}

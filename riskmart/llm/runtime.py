@@ -52,12 +52,19 @@ class Memo(dict):
 _last: list[object] = []
 
 
-def alone(owner):
+def _memos(owner) -> list[Memo]:
+    return [value for value in vars(owner).values() if isinstance(value, Memo)]
+
+
+def alone(owner, remembered: int | None = None):
     """``owner``, after the memos of the operator that used this worker before
-    are emptied.  Spark keeps workers between stages, so memos would add up."""
+    are emptied.  Spark keeps workers between stages, so memos would add up.
+    ``remembered`` replaces the limit of each of the owner's memos."""
     if _last and _last[0] is not owner:
-        for memo in vars(_last[0]).values():
-            if isinstance(memo, Memo):
-                memo.forget()
+        for memo in _memos(_last[0]):
+            memo.forget()
     _last[:] = [owner]
+    if remembered:
+        for memo in _memos(owner):
+            memo.limit = remembered
     return owner

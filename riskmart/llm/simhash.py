@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.components import smallest_reachable
-from riskmart.llm.runtime import stored
+from riskmart.llm.runtime import alone, stored
 
 BITS = 64
 #: Shingles hashed at a time, which bounds memory on very long texts.
@@ -48,7 +48,8 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([text_fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
+        of_text = alone(text_fingerprint)
+        return pa.array([of_text(t.as_py(), shingle) for t in texts], pa.int64())
 
     return of(text)
 

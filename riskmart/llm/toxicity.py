@@ -206,13 +206,15 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 100
     return model
 
 
-def toxicity(documents: DataFrame, model: ToxicityModel):
-    """Column with the probability that ``text`` is toxic; null counts as empty."""
+def toxicity(documents: DataFrame, model: ToxicityModel, remembered: int | None = None):
+    """Column with the probability that ``text`` is toxic; null counts as empty.
+    Workers remember fewer words with a lower ``remembered``, which takes less
+    memory and more time and changes no score."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        score = alone(shared.value).score
+        score = alone(shared.value, remembered).score
         return pa.array((score(t.as_py() or "") for t in texts), pa.float64())
 
     return scores("text")
