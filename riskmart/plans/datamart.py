@@ -40,7 +40,7 @@ from riskmart.schemas import (
     SNAPSHOT,
     SOURCE_TABLES,
 )
-from riskmart.sources.store import Progress, read_table, table_path, version_path, write_months
+from riskmart.sources.store import Progress, files_signature, read_table, table_path, version_path, write_months
 
 SILVER_SOURCES = {
     SILVER_LOANS: (LOANS, silver.silver_loans),
@@ -163,7 +163,8 @@ class Datamart:
         return out
 
     def run_key(self) -> str:
-        text = f"{self.start}|{self.end}|{self.run_date}"
+        """Names the build's progress log: new source files start a new one."""
+        text = f"{self.start}|{self.end}|{self.run_date}|{files_signature(self.spark, self.sources)}"
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -180,7 +181,7 @@ def build_datamart(
 
     Progress is recorded per step under the root, so calling this again with
     the same parameters after a stop finishes the build without redoing or
-    doubling committed work.
+    doubling committed work.  Once the source files change, every step runs again.
     """
     mart = Datamart(spark, sources, root, start, end, run_date)
     mart.refresh(steps=steps, progress=Progress(spark, root, mart.run_key()))

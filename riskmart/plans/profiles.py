@@ -40,26 +40,21 @@ def row_count_audit(spark: SparkSession, sources: dict[str, DataFrame], start: s
     )
 
 
-def date_rejects(sources: dict[str, DataFrame], start: str, end: str) -> DataFrame:
-    """Every raw row that falls into no snapshot month, with its reason and
-    table, keyed by its customer."""
+def date_rejects(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Every whole raw row that falls into no snapshot month, with its reason."""
+    return rows.withColumn("reason", date_reject_reason(F.col(SNAPSHOT), start, end)).where("reason is not null")
+
+
+def reject_counts(rejects: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows per table and reason."""
     return _union(
         [
-            df.select(
-                F.lit(name).alias("table_name"),
-                F.col(CUSTOMER).alias("Customer_ID"),
-                F.col(SNAPSHOT),
-                date_reject_reason(F.col(SNAPSHOT), start, end).alias("reason"),
-            ).where(F.col("reason").isNotNull())
-            for name, df in sources.items()
+            df.groupBy(F.lit(name).alias("table_name"), "reason").agg(F.count(F.lit(1)).alias("rows"))
+            for name, df in rejects.items()
         ]
     )
 
 
-def reject_counts(rejects: DataFrame) -> DataFrame:
-    return rejects.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def non_null_counts(sources: dict[str, DataFrame]) -> DataFrame:
     """Present values per column of every table, NA tokens missing in text tables."""
     return _union(

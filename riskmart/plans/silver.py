@@ -25,16 +25,15 @@ from riskmart.operators.cleaning import (
 from riskmart.operators.delinquency import derive_delinquency
 from riskmart.schemas import (
     CLICKSTREAM_TYPES,
-    CUSTOMER,
     FINANCIAL_DECIMAL_COLUMNS,
     FINANCIAL_INTEGER_COLUMNS,
     LOAN_TYPE_COUNT_COLUMNS,
     SILVER_CLICKSTREAM_SCHEMA,
     SILVER_LOAN_SCHEMA,
-    SNAPSHOT,
 )
 
 REASON = "_reason"
+DELIVERED = "_delivered"
 
 
 def _ordered(df: DataFrame, leading: list[str]) -> DataFrame:
@@ -42,6 +41,10 @@ def _ordered(df: DataFrame, leading: list[str]) -> DataFrame:
     return df.select(*leading, *[c for c in df.columns if c not in leading])
 
 
+def _rejects(repaired: DataFrame) -> DataFrame:
+    return repaired.where(F.col(REASON).isNotNull()).select(f"{DELIVERED}.*", F.col(REASON).alias("reason"))
+
+
 def silver_loans(loans: DataFrame) -> DataFrame:
     """Typed loan snapshots with months on book and days past due.
 
@@ -88,9 +91,8 @@ def silver_financials(fin: DataFrame) -> DataFrame:
 
 
 def financial_rejects(fin: DataFrame) -> DataFrame:
-    """Rows silver financials drops, with the reason."""
-    repaired = repaired_financials(fin)
-    return repaired.where(F.col(REASON).isNotNull()).select(CUSTOMER, SNAPSHOT, F.col(REASON).alias("reason"))
+    """Rows silver financials drops, as delivered, with the reason."""
+    return _rejects(repaired_financials(fin.withColumn(DELIVERED, F.struct(*fin.columns))))
 
 
 def repaired_attributes(attr: DataFrame) -> DataFrame:
@@ -122,9 +124,10 @@ def silver_attributes(attr: DataFrame) -> DataFrame:
 
 
 def attribute_rejects(attr: DataFrame) -> DataFrame:
-    """Rows silver attributes drops, with the reason."""
-    repaired = repaired_attributes(attr)
-    return repaired.where(F.col(REASON).isNotNull()).select(CUSTOMER, SNAPSHOT, F.col(REASON).alias("reason"))
+    """Rows silver attributes drops, as delivered but for the identity number,
+    with the reason."""
+    kept = [c for c in attr.columns if c != "SSN"]
+    return _rejects(repaired_attributes(attr.withColumn(DELIVERED, F.struct(*kept))))
 
 
 def silver_clickstream(click: DataFrame) -> DataFrame:

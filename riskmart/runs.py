@@ -82,23 +82,24 @@ def label_rows(spark: SparkSession, folder: str) -> DataFrame:
     return gold.label_store(silver_loans_rows(spark, folder))
 
 
-def stored_feature_silver(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three silver feature tables, stored and read back.
+def stored_feature_silver(
+    spark: SparkSession, folder: str, job: str, names=(SILVER_FINANCIALS, SILVER_ATTRIBUTES, SILVER_CLICKSTREAM)
+) -> list[DataFrame]:
+    """The silver feature tables in ``names``, stored and read back.
 
     Joins run over stored silver, as in the layered build: the stored tables
     carry plain typed columns, so the join's plan stays small however many
     repair rules produced them.
     """
     root = new_run_folder(spark, job)
-    tables = []
-    for name, rows, schema in (
-        (SILVER_FINANCIALS, silver_financial_rows(spark, folder), SILVER_FINANCIAL_SCHEMA),
-        (SILVER_ATTRIBUTES, silver_attribute_rows(spark, folder), SILVER_ATTRIBUTE_SCHEMA),
-        (SILVER_CLICKSTREAM, silver_clickstream_rows(spark, folder), SILVER_CLICKSTREAM_SCHEMA),
-    ):
-        write_months(rows, f"{root}/{name}", MONTHS)
-        tables.append(read_table(spark, f"{root}/{name}", schema))
-    return tables[0], tables[1], tables[2]
+    known = {
+        SILVER_FINANCIALS: (silver_financial_rows, SILVER_FINANCIAL_SCHEMA),
+        SILVER_ATTRIBUTES: (silver_attribute_rows, SILVER_ATTRIBUTE_SCHEMA),
+        SILVER_CLICKSTREAM: (silver_clickstream_rows, SILVER_CLICKSTREAM_SCHEMA),
+    }
+    for name in names:
+        write_months(known[name][0](spark, folder), f"{root}/{name}", MONTHS)
+    return [read_table(spark, f"{root}/{name}", known[name][1]) for name in names]
 
 
 def feature_store_rows(spark: SparkSession, folder: str, job: str = "feature_store") -> DataFrame:
@@ -162,20 +163,21 @@ def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_date_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows outside every snapshot month; counts per table and reason."""
-    path = f"{new_run_folder(spark, 'bronze_date_rejects')}/quarantine"
-    profiles.date_rejects(read_sources(spark, folder), START, END).write.mode("overwrite").partitionBy(
-        "table_name"
-    ).parquet(path)
-    stored = spark.read.schema(
-        "Customer_ID string, snapshot_date date, reason string, table_name string"
-    ).parquet(path)
-    return profiles.reject_counts(stored)
+    root = new_run_folder(spark, "bronze_date_rejects")
+    sources = read_sources(spark, folder).items()
+    return profiles.reject_counts(
+        {name: quarantined(profiles.date_rejects(rows, START, END), f"{root}/{name}") for name, rows in sources}
+    )
 
 
-def _reject_store(spark: SparkSession, rejects: DataFrame, job: str) -> DataFrame:
-    path = f"{new_run_folder(spark, job)}/quarantine"
+def quarantined(rejects: DataFrame, path: str) -> DataFrame:
+    """Whole rejected rows stored at ``path`` and read back."""
     rejects.write.mode("overwrite").parquet(path)
-    return spark.read.schema("Customer_ID string, snapshot_date date, reason string").parquet(path)
+    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+
+
+def _reject_store(spark: SparkSession, rejects: DataFrame, job: str) -> DataFrame:
+    return quarantined(rejects, f"{new_run_folder(spark, job)}/quarantine").select("Customer_ID", SNAPSHOT, "reason")
 
 
 def silver_financials_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +253,7 @@ def feature_store_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_customer(spark: SparkSession, folder: str) -> DataFrame:
-    fin, attr, _ = stored_feature_silver(spark, folder, "join_customer")
+    fin, attr = stored_feature_silver(spark, folder, "join_customer", (SILVER_FINANCIALS, SILVER_ATTRIBUTES))
     return joins.join_customer(fin, attr)
 
 
@@ -411,7 +413,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Label store exported as CSV with a header, read back as text."""
     path = f"{new_run_folder(spark, 'csv_sink')}/label_store_csv"
     csv_io.write_csv(label_rows(spark, folder), path)
-    return csv_io.read_csv_strings(spark, path, LABEL_SCHEMA.fieldNames())
+    return csv_io.read_csv_strings(spark, path, LABEL_SCHEMA.fieldNames(), na_tokens=False)
 
 
 # Streams ---------------------------------------------------------------------------------

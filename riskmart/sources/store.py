@@ -15,6 +15,7 @@ import datetime as dt
 import tempfile
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,7 +67,8 @@ def write_months(
 
     ``df`` must only hold rows of those months.  Returns the rows written per
     month, gathered during the write itself by an observation, so no second
-    pass over the data runs.
+    pass over the data runs.  Rows are brought together by month first, which
+    keeps the number of files low; Spark splits a large month over several tasks.
     """
     months = [to_date(m) for m in months]
     observation = Observation(f"write_{uuid.uuid4().hex}")
@@ -74,7 +76,8 @@ def write_months(
         F.count_if(F.col(partition_col) == F.lit(m)).alias(_month_key(m)) for m in months
     ]
     (
-        df.observe(observation, *metrics)
+        df.hint("rebalance", F.col(partition_col))
+        .observe(observation, *metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -145,4 +148,18 @@ class Progress:
     def mark(self, step: str) -> None:
         self.spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode(
             "overwrite"
-        ).json(f"{self.path}/{step}")
+        ).json(f"{self.path}/{step.replace('/', '_')}")
+
+
+def files_signature(spark: SparkSession, sources: dict[str, DataFrame]) -> str:
+    """Changes whenever a file behind ``sources`` is added, removed or rewritten.
+
+    Only names, sizes and times are read.  Tables without files behind them
+    cannot be recognised again, so they give a new signature on every call.
+    """
+    files = sorted({unquote(file) for df in sources.values() for file in df.inputFiles()})
+    if not files or not all(df.inputFiles() for df in sources.values()):
+        return uuid.uuid4().hex
+    listed = spark.read.format("binaryFile").load(files)
+    mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "|".join(map(str, listed.agg(F.count("*"), mark).first()))
