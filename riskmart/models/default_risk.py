@@ -1,8 +1,8 @@
 """A classifier of the 60-days-past-due label, trained on the feature store.
 
-Each labelled loan is paired with its borrower's features from the month the
-loan started (the profile an underwriter would have seen), so no feature
-comes from after the decision.  Loans are split into training and held-out
+Each loan is paired with its borrower's latest features up to the day the loan
+started (the profile an underwriter would have seen), so no feature comes
+from after the decision.  Loans with an outcome are split into training and held-out
 sets by a hash of the loan id, which is stable across runs and needs no
 random sampling.  Training and scoring are Spark ML jobs: the features are
 assembled and scaled on executors, and logistic regression is fitted with
@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.operators.delinquency import dpd_flag
+from riskmart.operators.joins import with_features_known_at
 from riskmart.schemas import (
     CLICK_FEATURES,
+    CUSTOMER,
     FINANCIAL_DECIMAL_COLUMNS,
     FINANCIAL_INTEGER_COLUMNS,
     LABEL_DPD,
@@ -38,37 +40,33 @@ NUMERIC_FEATURES = (
     *CLICK_FEATURES,
 )
 HOLDOUT_BUCKETS = 5  # one loan in five is held out
+BACKTEST_CUTOFF = "2024-06-01"  # last label month that a backtested model learns from
 
 
-def training_rows(silver_loans: DataFrame, features: DataFrame, dpd: int = LABEL_DPD, mob: int = LABEL_MOB) -> DataFrame:
-    """Label rows at ``mob`` joined to the borrower's features at loan start."""
-    labels = silver_loans.where(F.col("mob") == mob).select(
-        "loan_id", "Customer_ID", dpd_flag(dpd).alias("label"), "snapshot_date", "loan_start_date"
-    )
-    feats = features.select(
-        "Customer_ID",
-        F.col("snapshot_date").alias("loan_start_date"),
-        *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
-    )
-    rows = labels.join(feats, ["Customer_ID", "loan_start_date"], "inner")
-    held_out = (F.abs(F.xxhash64("loan_id")) % HOLDOUT_BUCKETS) == 0
-    return rows.withColumn("split", F.when(held_out, F.lit("test")).otherwise(F.lit("train")))
+def loans_to_score(silver_loans: DataFrame, features: DataFrame, dpd: int = LABEL_DPD, mob: int = LABEL_MOB) -> DataFrame:
+    """Every loan with its customer's features from when the loan started.
 
+    ``label`` is NULL and ``split`` is ``open`` for loans not seen at ``mob`` yet.
+    """
+    label = F.max(F.when(F.col("mob") == mob, dpd_flag(dpd))).alias("label")
+    loans = silver_loans.groupBy("loan_id", CUSTOMER, "loan_start_date").agg(label)
+    held_out = (F.abs(F.xxhash64("loan_id")) % HOLDOUT_BUCKETS) == 0
+    split = F.when(F.col("label").isNull(), F.lit("open")).when(held_out, F.lit("test")).otherwise(F.lit("train"))
+    return with_features_known_at(loans, features, "loan_start_date").select(
+        *loans.columns, split.alias("split"), *NUMERIC_FEATURES
+    )
 
-def train_and_score(silver_loans: DataFrame, features: DataFrame) -> DataFrame:
-    """Fit on the training loans and score every labelled loan.
 
-    Returns loan_id, Customer_ID, snapshot_date, label, split and the
-    predicted probability of default.
+def fitted_score(train: DataFrame) -> Column:
+    """Probability of default as a column expression, fitted on ``train``.
 
     Fitting is a Spark ML pipeline (median imputation, scaling by standard
     deviation, logistic regression).  Scoring applies the fitted parameters
-    as one column expression, ``1 / (1 + exp(-(b + sum(w_i * x_i / s_i))))``
-    with missing ``x_i`` replaced by their training medians: it runs inside
-    whole-stage code generation, needs no vector columns, and ships only the
-    parameters (one number per feature) with the plan.
+    as ``1 / (1 + exp(-(b + sum(w_i * x_i / s_i))))`` with missing ``x_i``
+    replaced by their training medians: it runs inside whole-stage code
+    generation, needs no vector columns, and ships only the parameters (one
+    number per feature) with the plan.
     """
-    rows = training_rows(silver_loans, features)
     columns = list(NUMERIC_FEATURES)
     imputed = [f"{c}_filled" for c in columns]
     pipeline = Pipeline(
@@ -79,23 +77,63 @@ def train_and_score(silver_loans: DataFrame, features: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    train = rows.where(F.col("split") == "train").withColumn("label", F.col("label").cast("double"))
-    imputer, _, scaler, regression = pipeline.fit(train).stages
+    numbers = train.select(*[F.col(c).cast("double").alias(c) for c in ["label", *columns]])
+    if numbers.select("label").distinct().count() < 2:
+        return F.lit(0.5)  # one kind of label tells nothing about risk
+    imputer, _, scaler, regression = pipeline.fit(numbers).stages
     medians = imputer.surrogateDF.first().asDict()
-    deviations = scaler.std.toArray()
-    weights = regression.coefficients.toArray()
     score = F.lit(float(regression.intercept))
-    for name, deviation, weight in zip(columns, deviations, weights):
+    for name, deviation, weight in zip(columns, scaler.std.toArray(), regression.coefficients.toArray()):
         if deviation == 0.0 or weight == 0.0:
             continue
-        x = F.col(name)
+        x = F.col(name).cast("double")
         filled = F.when(x.isNull() | F.isnan(x), F.lit(medians[name])).otherwise(x)
         score = score + filled * F.lit(float(weight) / float(deviation))
-    return rows.select(
-        "loan_id",
-        "Customer_ID",
-        "snapshot_date",
-        F.col("label").cast("int").alias("label"),
-        "split",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-score))).alias("probability"),
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+
+
+def train_and_score(loans: DataFrame) -> DataFrame:
+    """Fit on the training loans of ``loans_to_score`` and score all of them.
+
+    Returns one row per loan, customer and start date, with label, split and
+    probability of default; repeated feature rows give their mean score.
+    """
+    score = fitted_score(loans.where(F.col("split") == "train"))
+    return loans.groupBy("loan_id", CUSTOMER, "loan_start_date", "label", "split").agg(F.avg(score).alias("probability"))
+
+
+def score_bands(scored: DataFrame, path: str, bands: int = 10) -> DataFrame:
+    """``scored`` with a ``band`` of equal size for each row, 1 the highest scores.
+
+    Rows are sorted across tasks by score and stored at ``path``.  A row's
+    rank is its place in its task's range plus the rows in the ranges before,
+    so no task ever holds all rows.  A hash breaks ties, which spreads a very
+    common score over several ranges.
+    """
+    order = [F.desc("score"), F.asc("tie")]
+    ranged = scored.withColumn("tie", F.xxhash64(*scored.columns)).repartitionByRange(*order)
+    ranged.withColumn("lane", F.spark_partition_id()).write.parquet(path)
+    stored = scored.sparkSession.read.parquet(path)
+    sizes = stored.groupBy("lane").agg(F.count(F.lit(1)).alias("size"))
+    upto = Window.orderBy("lane")  # one row per task of the sort
+    sizes = sizes.select(
+        "lane", (F.sum("size").over(upto) - F.col("size")).alias("before"), F.sum("size").over(Window.partitionBy()).alias("total")
+    )
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("lane").orderBy(*order)) - 1
+    band = F.floor(rank * bands / F.col("total")).cast("int") + 1
+    return stored.join(sizes, "lane").select(*scored.columns, band.alias("band"))
+
+
+def backtest(labelled: DataFrame, path: str, cutoff: str = BACKTEST_CUTOFF) -> DataFrame:
+    """Bad rate by score band for labels seen after ``cutoff``, from a model
+    that learned only from labels up to then.  Ranked rows are stored at ``path``."""
+    known = F.col("label_date") <= F.lit(cutoff).cast("date")
+    score = fitted_score(labelled.where(known))
+    banded = score_bands(labelled.where(~known).select("loan_id", "label", score.alias("score")), path)
+    return banded.groupBy("band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("label").alias("bads"),
+        F.avg("label").alias("bad_rate"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
     )

@@ -73,6 +73,20 @@ def feature_rows_latest(fin: DataFrame, attr: DataFrame, click: DataFrame) -> Da
     )
 
 
+def with_features_known_at(rows: DataFrame, features: DataFrame, date: str) -> DataFrame:
+    """``rows`` with their customer's features of the latest month up to ``date``.
+
+    The month is looked up from distinct dates and months of each customer, so a
+    customer with very many rows still pairs no more than a calendar's worth.
+    Rows without such a month are left out; repeated rows on either side multiply.
+    """
+    dates = rows.select(CUSTOMER, date).distinct()
+    months = features.select(CUSTOMER, SNAPSHOT).distinct()
+    known = dates.join(months, CUSTOMER).where(F.col(SNAPSHOT) <= F.col(date))
+    latest = known.groupBy(CUSTOMER, date).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+    return rows.join(latest, [CUSTOMER, date]).join(features, KEYS)
+
+
 def customer_month_counts(df: DataFrame, name: str) -> DataFrame:
     """Rows per customer-month of one side, pre-aggregated before any join."""
     return df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias(name))

@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.delinquency import label_rows
-from riskmart.operators.joins import feature_rows, feature_rows_latest
-from riskmart.schemas import LABEL_DPD, LABEL_MOB, LABEL_SCHEMA
+from riskmart.operators.delinquency import dpd_flag, label_definition, label_rows
+from riskmart.operators.joins import feature_rows, feature_rows_latest, with_features_known_at
+from riskmart.schemas import CUSTOMER, FEATURE_STORE_COLUMNS, LABEL_DPD, LABEL_MOB, LABEL_SCHEMA, SNAPSHOT
 
 
 def label_store(silver_loans: DataFrame, dpd: int = LABEL_DPD, mob: int = LABEL_MOB) -> DataFrame:
@@ -49,3 +49,22 @@ def feature_store_latest(fin: DataFrame, attr: DataFrame, click: DataFrame) -> D
     """The same rows, clickstream columns first, dated by the latest source."""
     return feature_rows_latest(fin, attr, click)
 
+
+def labelled_features(
+    silver_loans: DataFrame, features: DataFrame, dpd: int = LABEL_DPD, mob: int = LABEL_MOB
+) -> DataFrame:
+    """Each loan's label with what was known of the customer when the loan started.
+
+    No feature is younger than the loan, so a model trained on these rows
+    learns nothing that an underwriter could not have seen.
+    """
+    labels = silver_loans.where(F.col("mob") == mob).select(
+        "loan_id",
+        CUSTOMER,
+        dpd_flag(dpd).alias("label"),
+        F.lit(label_definition(dpd, mob)).alias("label_def"),
+        F.col(SNAPSHOT).alias("label_date"),
+        "loan_start_date",
+    )
+    values = [c for c in FEATURE_STORE_COLUMNS if c not in (CUSTOMER, SNAPSHOT)]
+    return with_features_known_at(labels, features, "loan_start_date").select(*labels.columns, SNAPSHOT, *values)

@@ -17,14 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import months_between_starts
-from riskmart.operators.delinquency import cohort_filter, dpd_flag
+from riskmart.operators.delinquency import cohort_filter, dpd_flag, maturity_split
 from riskmart.operators.profiling import flag_rate_by_group
 from riskmart.schemas import COHORT_CUTOFF, LABEL_DPD, LOAN_TERM
 
 
+#: Days-past-due buckets from best to worst.
+DPD_BUCKETS = ("current", "1-29", "30-59", "60-89", "90+")
+
+
 def _curve_rows(silver_loans: DataFrame, cutoff: str | dt.date, term: int) -> DataFrame:
     """Loans of the completed cohorts, at each mob before maturity."""
-    return cohort_filter(silver_loans, cutoff).where(F.col("installment_num") < term)
+    return maturity_split(cohort_filter(silver_loans, cutoff), term)[1]
 
 
 def bad_rate_curve(
@@ -114,14 +118,15 @@ def roll_rate_by_month(silver_loans: DataFrame) -> DataFrame:
     """Per snapshot month, how loans move between days-past-due buckets by
     the next month's snapshot: the roll-forward, cure and stay rates.
 
-    Each loan's distinct (month, bucket) states are joined to its states one
-    month later on (loan_id, month) together, so only adjacent months pair
-    and repeated deliveries of a state count once.  ``share`` is the part of
-    the month's transitions out of ``from_bucket`` that land in
-    ``to_bucket``; its denominator is a window over the aggregated counts,
-    a handful of rows per month.
+    A loan has one state a month, its worst where corrected rows differ, and
+    is joined to its state one month later on (loan_id, month) together.
+    ``movement`` says whether loans roll forward to a worse bucket, cure to a
+    better one or stay.  ``share`` is the part of the month's loans in
+    ``from_bucket`` that land in ``to_bucket``; its denominator is a window
+    over the aggregated counts, a handful of rows per month.
     """
-    states = silver_loans.select("loan_id", "snapshot_date", dpd_bucket().alias("bucket")).distinct()
+    worst = silver_loans.groupBy("loan_id", "snapshot_date").agg(F.max("dpd").alias("dpd"))
+    states = worst.select("loan_id", "snapshot_date", dpd_bucket().alias("bucket"))
     current = states.select("loan_id", "snapshot_date", F.col("bucket").alias("from_bucket"))
     following = states.select(
         "loan_id", F.add_months("snapshot_date", -1).alias("snapshot_date"), F.col("bucket").alias("to_bucket")
@@ -129,9 +134,90 @@ def roll_rate_by_month(silver_loans: DataFrame) -> DataFrame:
     pairs = current.join(following, ["loan_id", "snapshot_date"], "inner")
     counts = pairs.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     out_of = F.sum("loans").over(Window.partitionBy("snapshot_date", "from_bucket"))
+    before, after = (F.array_position(F.lit(list(DPD_BUCKETS)), F.col(c)) for c in ("from_bucket", "to_bucket"))
+    movement = (
+        F.when((before == 0) | (after == 0), F.lit("unknown"))
+        .when(after > before, F.lit("forward"))
+        .when(after < before, F.lit("cure"))
+        .otherwise(F.lit("stay"))
+    )
     return counts.select(
-        "snapshot_date", "from_bucket", "to_bucket", "loans", (F.col("loans") / out_of).alias("share")
+        "snapshot_date", "from_bucket", "to_bucket", movement.alias("movement"), "loans",
+        (F.col("loans") / out_of).alias("share"),
+    )
+
+
+def final_outcomes(
+    silver_loans: DataFrame, dpd: int = LABEL_DPD, cutoff: str = COHORT_CUTOFF, term: int = LOAN_TERM
+) -> DataFrame:
+    """Whether each matured loan was ``dpd`` days past due at its last instalment."""
+    final, _ = maturity_split(cohort_filter(silver_loans, cutoff), term)
+    return final.groupBy("loan_id").agg(F.max(dpd_flag(dpd)).alias("final_bad"))
+
+
+def label_outcome_backtest(
+    silver_loans: DataFrame,
+    outcomes: DataFrame,
+    dpd: int = LABEL_DPD,
+    cutoff: str = COHORT_CUTOFF,
+    term: int = LOAN_TERM,
+) -> DataFrame:
+    """How well being late at each mob foretells the final outcome: precision
+    and recall over the loans in ``outcomes``, to choose a label definition."""
+    seen = _curve_rows(silver_loans, cutoff, term).groupBy("loan_id", "mob").agg(F.max(dpd_flag(dpd)).alias("late"))
+    per_mob = seen.join(outcomes, "loan_id").groupBy("mob").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("final_bad").alias("final_bads"),
+        F.sum("late").alias("flagged"),
+        F.sum(F.col("late") * F.col("final_bad")).alias("flagged_bads"),
+    )
+    return per_mob.select(
+        "*",
+        F.try_divide("flagged_bads", "flagged").alias("precision"),
+        F.try_divide("flagged_bads", "final_bads").alias("recall"),
+    )
+
+
+def customer_repayment_history(silver_loans: DataFrame) -> DataFrame:
+    """Per customer and month, how all loans had been repaid in earlier months.
+
+    Loans count from the month they are first seen, so a customer's history is
+    a running total over one row a month, however many loans there are.
+    """
+    new_loans = (
+        silver_loans.groupBy("Customer_ID", "loan_id").agg(F.min("snapshot_date").alias("snapshot_date"))
+        .groupBy("Customer_ID", "snapshot_date").agg(F.count(F.lit(1)).alias("new_loans"))
+    )
+    months = silver_loans.groupBy("Customer_ID", "snapshot_date").agg(F.max("dpd").alias("dpd"))
+    earlier = Window.partitionBy("Customer_ID").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def so_far(aggregate: Column, kind: str) -> Column:
+        return F.coalesce(aggregate.over(earlier), F.lit(0)).cast(kind)
+
+    return months.join(new_loans, ["Customer_ID", "snapshot_date"], "left").select(
+        "Customer_ID",
+        "snapshot_date",
+        so_far(F.sum("new_loans"), "bigint").alias("earlier_loans"),
+        so_far(F.count(F.lit(1)), "bigint").alias("earlier_months"),
+        so_far(F.count_if(F.col("dpd") > 0), "bigint").alias("overdue_months"),
+        so_far(F.max("dpd"), "int").alias("worst_dpd"),
+    )
+
+
+def late_label_effect(published: DataFrame, late: DataFrame) -> DataFrame:
+    """How labels that arrived after their month was published change its bad rate."""
+    rows = published.select("snapshot_date", "label", F.lit(False).alias("late")).unionByName(
+        late.select("snapshot_date", "label", F.lit(True).alias("late"))
+    )
+    on_time = F.when(~F.col("late"), F.col("label"))
+    rates = rows.groupBy("snapshot_date").agg(
+        F.count(on_time).alias("published_rows"),
+        F.avg(on_time).alias("published_rate"),
+        F.count_if("late").alias("late_rows"),
+        F.count_if(F.col("late") & (F.col("label") == 1)).alias("late_bads"),
+        F.avg("label").alias("final_rate"),
     )
+    return rates.withColumn("rate_change", F.col("final_rate") - F.col("published_rate"))
 
 
 def delinquency_summary_by_month(silver_loans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.dates import month_starts
-from riskmart.models.default_risk import train_and_score
+from riskmart.models.default_risk import backtest, loans_to_score, train_and_score
 from riskmart.operators import cleaning, joins
 from riskmart.operators.profiling import rows_by_month
 from riskmart.operators.snapshots import month_spine as spine_of, snapshot_filter as filter_snapshots
@@ -58,24 +58,24 @@ MONTHS = month_starts(START, END)
 
 
 # Inputs ---------------------------------------------------------------------
-def _snapshots(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return filter_snapshots(read_source(spark, folder, table), START, END)
+def _snapshots(spark: SparkSession, folder: str, table: str, start: str = START, end: str = END) -> DataFrame:
+    return filter_snapshots(read_source(spark, folder, table), start, end)
 
 
-def silver_loans_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.silver_loans(_snapshots(spark, folder, LOANS))
+def silver_loans_rows(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    return silver.silver_loans(_snapshots(spark, folder, LOANS, start, end))
 
 
-def silver_financial_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.silver_financials(_snapshots(spark, folder, FINANCIALS))
+def silver_financial_rows(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    return silver.silver_financials(_snapshots(spark, folder, FINANCIALS, start, end))
 
 
-def silver_attribute_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.silver_attributes(_snapshots(spark, folder, ATTRIBUTES))
+def silver_attribute_rows(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    return silver.silver_attributes(_snapshots(spark, folder, ATTRIBUTES, start, end))
 
 
-def silver_clickstream_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.silver_clickstream(_snapshots(spark, folder, CLICKSTREAM))
+def silver_clickstream_rows(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    return silver.silver_clickstream(_snapshots(spark, folder, CLICKSTREAM, start, end))
 
 
 def label_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,12 @@ def label_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_feature_silver(
-    spark: SparkSession, folder: str, job: str, names=(SILVER_FINANCIALS, SILVER_ATTRIBUTES, SILVER_CLICKSTREAM)
+    spark: SparkSession,
+    folder: str,
+    job: str,
+    names=(SILVER_FINANCIALS, SILVER_ATTRIBUTES, SILVER_CLICKSTREAM),
+    start: str = START,
+    end: str = END,
 ) -> list[DataFrame]:
     """The silver feature tables in ``names``, stored and read back.
 
@@ -98,12 +103,14 @@ def stored_feature_silver(
         SILVER_CLICKSTREAM: (silver_clickstream_rows, SILVER_CLICKSTREAM_SCHEMA),
     }
     for name in names:
-        write_months(known[name][0](spark, folder), f"{root}/{name}", MONTHS)
+        write_months(known[name][0](spark, folder, start, end), f"{root}/{name}", month_starts(start, end))
     return [read_table(spark, f"{root}/{name}", known[name][1]) for name in names]
 
 
-def feature_store_rows(spark: SparkSession, folder: str, job: str = "feature_store") -> DataFrame:
-    return gold.feature_store(*stored_feature_silver(spark, folder, job))
+def feature_store_rows(
+    spark: SparkSession, folder: str, job: str = "feature_store", start: str = START, end: str = END
+) -> DataFrame:
+    return gold.feature_store(*stored_feature_silver(spark, folder, job, start=start, end=end))
 
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, name: str, schema) -> DataFrame:
@@ -166,18 +173,18 @@ def bronze_date_rejects(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "bronze_date_rejects")
     sources = read_sources(spark, folder).items()
     return profiles.reject_counts(
-        {name: quarantined(profiles.date_rejects(rows, START, END), f"{root}/{name}") for name, rows in sources}
+        {name: stored_rows(profiles.date_rejects(rows, START, END), f"{root}/{name}") for name, rows in sources}
     )
 
 
-def quarantined(rejects: DataFrame, path: str) -> DataFrame:
-    """Whole rejected rows stored at ``path`` and read back."""
-    rejects.write.mode("overwrite").parquet(path)
-    return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+def stored_rows(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` stored whole at ``path`` and read back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _reject_store(spark: SparkSession, rejects: DataFrame, job: str) -> DataFrame:
-    return quarantined(rejects, f"{new_run_folder(spark, job)}/quarantine").select("Customer_ID", SNAPSHOT, "reason")
+    return stored_rows(rejects, f"{new_run_folder(spark, job)}/quarantine").select("Customer_ID", SNAPSHOT, "reason")
 
 
 def silver_financials_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,8 +346,32 @@ def mob_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of a 60-days-past-due classifier trained on the feature store."""
-    return train_and_score(silver_loans_rows(spark, folder), feature_store_rows(spark, folder, "default_risk_model"))
+    """Default risk of every loan whose customer was known when it started,
+    loans without an outcome yet included."""
+    rows = loans_to_score(silver_loans_rows(spark, folder), feature_store(spark, folder))
+    return train_and_score(stored_rows(rows, f"{new_run_folder(spark, 'default_risk_model')}/loans"))
+
+
+def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan labels with the customer's features from when the loan started."""
+    return gold.labelled_features(silver_loans_rows(spark, folder), feature_store(spark, folder))
+
+
+def default_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad rates by score band on label months after those the model learned from."""
+    root = new_run_folder(spark, "default_risk_backtest")
+    return backtest(stored_rows(labelled_features(spark, folder), f"{root}/loans"), f"{root}/ranked")
+
+
+def label_outcome_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well lateness at each month on book foretells a matured loan's outcome."""
+    loans = silver_loans_rows(spark, folder)
+    outcomes = stored_rows(reports.final_outcomes(loans), f"{new_run_folder(spark, 'label_outcome_backtest')}/outcomes")
+    return reports.label_outcome_backtest(loans, outcomes)
+
+
+def customer_repayment_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_repayment_history(silver_loans_rows(spark, folder))
 
 
 def month_spine(spark: SparkSession, folder: str) -> DataFrame:

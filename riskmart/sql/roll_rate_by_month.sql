@@ -43,21 +43,27 @@ silver_loans AS (
     FROM dated
 ),
 states AS (
-    SELECT DISTINCT loan_id, snapshot_date,
-           CASE WHEN dpd IS NULL THEN 'unknown'
-                WHEN dpd >= 90 THEN '90+'
-                WHEN dpd >= 60 THEN '60-89'
-                WHEN dpd >= 30 THEN '30-59'
-                WHEN dpd >= 1 THEN '1-29'
-                ELSE 'current' END AS bucket
+    SELECT loan_id, snapshot_date,
+           CASE WHEN max(dpd) IS NULL THEN 0
+                WHEN max(dpd) >= 90 THEN 5
+                WHEN max(dpd) >= 60 THEN 4
+                WHEN max(dpd) >= 30 THEN 3
+                WHEN max(dpd) >= 1 THEN 2
+                ELSE 1 END AS level
     FROM silver_loans
+    GROUP BY loan_id, snapshot_date
 ),
 counts AS (
-    SELECT a.snapshot_date, a.bucket AS from_bucket, b.bucket AS to_bucket, CAST(count(*) AS BIGINT) AS loans
+    SELECT a.snapshot_date, a.level AS before, b.level AS after, CAST(count(*) AS BIGINT) AS loans
     FROM states AS a
     JOIN states AS b ON a.loan_id = b.loan_id AND b.snapshot_date = CAST(a.snapshot_date + INTERVAL 1 MONTH AS DATE)
-    GROUP BY a.snapshot_date, a.bucket, b.bucket
-)
-SELECT snapshot_date, from_bucket, to_bucket, loans,
-       CAST(loans AS DOUBLE) / sum(loans) OVER (PARTITION BY snapshot_date, from_bucket) AS share
-FROM counts
+    GROUP BY a.snapshot_date, a.level, b.level
+),
+names AS (SELECT ['unknown', 'current', '1-29', '30-59', '60-89', '90+'] AS name)
+SELECT snapshot_date, name[before + 1] AS from_bucket, name[after + 1] AS to_bucket,
+       CASE WHEN before = 0 OR after = 0 THEN 'unknown'
+            WHEN after > before THEN 'forward'
+            WHEN after < before THEN 'cure'
+            ELSE 'stay' END AS movement,
+       loans, CAST(loans AS DOUBLE) / sum(loans) OVER (PARTITION BY snapshot_date, before) AS share
+FROM counts, names
