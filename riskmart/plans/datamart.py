@@ -16,8 +16,10 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from riskmart.functions.dates import month_starts, to_date
+from riskmart.operators.cleaning import cast_schema
 from riskmart.operators.profiling import rows_by_month
 from riskmart.operators.snapshots import snapshot_filter
 from riskmart.plans import gold, silver
@@ -49,6 +51,9 @@ SILVER_SOURCES = {
     SILVER_CLICKSTREAM: (CLICKSTREAM, silver.silver_clickstream),
 }
 
+FEATURE_TABLES = (SILVER_FINANCIALS, SILVER_ATTRIBUTES, SILVER_CLICKSTREAM)
+IDENTITY_NUMBER = "SSN"  # silver keeps only a flag of it
+
 STEPS = (
     *[f"bronze/{name}" for name in SOURCE_TABLES],
     *[f"silver/{name}" for name in SILVER_SOURCES],
@@ -86,12 +91,18 @@ class Datamart:
     def version(self, name: str) -> str:
         return version_path(self.root, name, self.run_date, self.start, self.end)
 
-    def schema(self, layer: str, name: str):
+    def schema(self, layer: str, name: str) -> StructType:
+        """Declared columns, then delivered ones that no schema names."""
         if layer == "bronze":
             return self.sources[name].schema
         if layer == "silver":
-            return SILVER_SCHEMAS[name]
-        return GOLD_SCHEMAS[name]
+            return StructType(SILVER_SCHEMAS[name].fields + self._unnamed(name))
+        feature_tables = FEATURE_TABLES if name == FEATURE_STORE else ()
+        return StructType(GOLD_SCHEMAS[name].fields + [f for table in feature_tables for f in self._unnamed(table)])
+
+    def _unnamed(self, silver_name: str) -> list[StructField]:
+        known = {*SILVER_SCHEMAS[silver_name].fieldNames(), IDENTITY_NUMBER}
+        return [f for f in self.sources[SILVER_SOURCES[silver_name][0]].schema.fields if f.name not in known]
 
     def read(self, layer: str, name: str, months: Iterable[dt.date] | None = None) -> DataFrame:
         return read_table(self.spark, self.path(layer, name), self.schema(layer, name), months)
@@ -103,18 +114,13 @@ class Datamart:
 
     def _silver(self, name: str, months: list[dt.date]) -> DataFrame:
         source, clean = SILVER_SOURCES[name]
-        if self.silver_from_sources:
-            return clean(self._bronze(source, months))
-        return clean(self.read("bronze", source, months))
+        rows = self._bronze(source, months) if self.silver_from_sources else self.read("bronze", source, months)
+        return cast_schema(clean(rows), {f.name: f.dataType for f in SILVER_SCHEMAS[name].fields})
 
     def _gold(self, name: str, months: list[dt.date]) -> DataFrame:
         if name == LABEL_STORE:
             return gold.label_store(self.read("silver", SILVER_LOANS, months))
-        return gold.feature_store(
-            self.read("silver", SILVER_FINANCIALS, months),
-            self.read("silver", SILVER_ATTRIBUTES, months),
-            self.read("silver", SILVER_CLICKSTREAM, months),
-        )
+        return gold.feature_store(*[self.read("silver", table, months) for table in FEATURE_TABLES])
 
     def run_step(self, step: str, months: list[dt.date]) -> None:
         layer, name = step.split("/")

@@ -42,7 +42,7 @@ from riskmart.schemas import (
     SNAPSHOT,
 )
 from riskmart.sources import csv as csv_io
-from riskmart.sources.raw import read_source, read_sources
+from riskmart.sources.raw import read_csv_sources, read_source, read_sources
 from riskmart.sources.store import (
     Progress,
     new_run_folder,
@@ -296,6 +296,14 @@ def datamart_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_datamart(spark, read_sources(spark, folder), new_run_folder(spark, "datamart_build"), START, END, RUN_DATE)
 
 
+def datamart_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every layer built from a folder of delivered CSV files; the feature store,
+    with the columns that no schema names."""
+    mart = Datamart(spark, read_csv_sources(spark, folder), new_run_folder(spark, "datamart_from_csv"), START, END, RUN_DATE)
+    mart.refresh(steps=[s for s in STEPS if not s.startswith("publish/")])
+    return mart.read("gold", FEATURE_STORE)
+
+
 def datamart_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A build stopped after its bronze layer and first silver table, then
     started again with the same parameters: the restart skips the committed

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskmart.schemas import SOURCE_TABLES
+from riskmart.schemas import SNAPSHOT, SOURCE_TABLES
+from riskmart.sources.csv import read_csv_strings
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +17,16 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
     """The delivered tables of a landing folder, by name."""
     return {name: read_source(spark, folder, name) for name in names}
+
+
+def read_csv_sources(spark: SparkSession, folder: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
+    """The delivered CSV files ``<folder>/<name>.csv``, by name.
+
+    Every column stays text as delivered, except the snapshot date, by which
+    the layers select months.
+    """
+    date = F.col(SNAPSHOT).try_cast("date")
+    return {
+        name: read_csv_strings(spark, f"{folder.rstrip('/')}/{name}.csv", na_tokens=False).withColumn(SNAPSHOT, date)
+        for name in names
+    }
