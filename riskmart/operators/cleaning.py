@@ -71,11 +71,6 @@ def any_missing(df: DataFrame, columns: list[str] | None = None) -> Column:
     return reduce(lambda a, b: a | b, [is_missing(df, n) for n in names])
 
 
-def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    """Rows with a value in every column, pass-through columns included."""
-    return df.where(~any_missing(df))
-
-
 def nulls_for_na_tokens(df: DataFrame) -> DataFrame:
     """Every text column's NA tokens become NULL."""
     return df.withColumns(

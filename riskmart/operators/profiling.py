@@ -7,7 +7,6 @@ carries one partial row per task.  The one-row result is then unpivoted.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,7 +152,3 @@ def duplicate_keys(df: DataFrame, table_name: str, key_cols: list[str], id_col:
         "rows",
         "versions",
     )
-
-
-def month_list(months: list[dt.date]) -> Column:
-    return F.array(*[F.lit(m) for m in months])

@@ -43,11 +43,6 @@ def date_reject_reason(c: Column, start: str | dt.date, end: str | dt.date) -> C
     )
 
 
-def normalize_dates(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Cast date columns to dates; text that is not a date becomes NULL."""
-    return df.withColumns({c: F.col(c).try_cast("date") for c in columns})
-
-
 def latest_date(columns: list[str]) -> Column:
     """Latest of several date columns, skipping NULLs."""
     return F.greatest(*[F.col(c) for c in columns])

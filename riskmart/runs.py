@@ -16,7 +16,7 @@ from riskmart.functions.dates import month_starts
 from riskmart.models.default_risk import backtest, loans_to_score, train_and_score
 from riskmart.operators import cleaning, joins
 from riskmart.operators.profiling import rows_by_month
-from riskmart.operators.snapshots import month_spine as spine_of, snapshot_filter as filter_snapshots
+from riskmart.operators.snapshots import snapshot_filter as filter_snapshots
 from riskmart.plans import gold, profiles, reports, silver
 from riskmart.plans.datamart import STEPS, Datamart, build_datamart
 from riskmart.schemas import (
