@@ -7,7 +7,6 @@ carries one partial row per task.  The one-row result is then unpivoted.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
