@@ -38,10 +38,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near_duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id,
+    then the smallest hash of its columns.  Of rows equal in both, one stays."""
+    rows = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+    keyed = rows.select(F.struct("doc_id", "row_hash").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(keyed, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
+    counted = groups.groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count("*").alias("copies"))
+    surplus = counted.where("doc_id != kept or copies > 1").select("doc_id.*", (F.col("doc_id") == F.col("kept")).alias("once"))
+    surplus = stored(surplus, "near_duplicates")
+    single = rows.join(surplus, ["doc_id", "row_hash"], "left_anti")
+    repeated = rows.join(surplus.where("once"), ["doc_id", "row_hash"], "left_semi").dropDuplicates(["doc_id", "row_hash"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

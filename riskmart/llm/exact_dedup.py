@@ -23,7 +23,8 @@ KEY = ["digest", "proof"]
 
 def digests(documents: DataFrame) -> DataFrame:
     """One row per document: id, length in code points, digest of the text
-    without white space, a second hash that proves a match, and its run."""
+    without white space, a second hash that proves a match, its run, and a
+    number of its own that tells repeated rows apart once the table is stored."""
     text = F.coalesce("text", F.lit(""))
     solid = documents.select("doc_id", F.char_length(text).alias("n"),
                              F.regexp_replace(text, r"[\x20\x09-\x0D]+", "").alias("solid"))
@@ -32,6 +33,7 @@ def digests(documents: DataFrame) -> DataFrame:
         F.unhex(F.sha2("solid", 256)).alias("digest"),
         F.xxhash64("solid").alias("proof"),
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << ROUND_BITS * ROUNDS)).alias("run"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
@@ -40,12 +42,13 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
     Texts are equal when they match without white space (space, tab to
     carriage return).  Of equal texts the longest original stays, then the
-    smallest id.  Returns one row per input row: ``doc_id``, ``keep_id``,
-    ``group_size``, ``kept`` and ``text_sha256``.  A null text counts as empty;
+    smallest id, and of its repeated rows the first.  Returns one row per input
+    row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` (true once in each
+    class) and ``text_sha256``.  A null text counts as empty;
     other columns are ignored; an empty table gives an empty result.
     """
     leaves = stored(digests(documents), "exact_dedup")
-    best = F.struct((-F.col("n")).alias("shorter"), F.col("doc_id").alias("id"))
+    best = F.struct((-F.col("n")).alias("shorter"), F.col("doc_id").alias("id"), "row")
     level = leaves.select(*KEY, "run", best.alias("best"), F.lit(1).cast("long").alias("copies"))
     levels = []
     for merged in range(ROUNDS + 1):
@@ -54,13 +57,13 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         if merged < ROUNDS:
             level = level.withColumn("run", F.shiftright("run", ROUND_BITS))
     top = levels.pop().where("copies > 1")
-    down = top.select(*KEY, "run", F.col("best.id").alias("keep_id"), F.col("copies").alias("group_size"))
+    down = top.select(*KEY, "run", F.col("best.id").alias("keep_id"), F.col("best.row").alias("keep_row"), F.col("copies").alias("group_size"))
     for level in reversed(levels):
         below = level.select(*KEY, F.col("run").alias("lower"), F.shiftright("run", ROUND_BITS).alias("run"))
-        down = below.join(down, [*KEY, "run"]).select(*KEY, F.col("lower").alias("run"), "keep_id", "group_size")
+        down = below.join(down, [*KEY, "run"]).select(*KEY, F.col("lower").alias("run"), "keep_id", "keep_row", "group_size")
     group = F.coalesce("group_size", F.lit(1).cast("long"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return leaves.join(down, [*KEY, "run"], "left").select(
         "doc_id", keep.alias("keep_id"), group.alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
+        F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
     )
