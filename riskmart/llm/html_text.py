@@ -26,7 +26,8 @@ from riskmart.llm.runtime import Memo
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</(?:script|style|noscript|template|svg|iframe)\s*>|\Z)"
+    r"|<svg(?:\s[^>]*)?/>"
+    r"|<(?P<hidden>script|style|noscript|template|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
