@@ -1,9 +1,9 @@
 """Secrets in texts, with a random forest that removes false findings.
 
-A pattern finds candidates: private key blocks and long strings with digits.
-The forest then judges each by its length, how its characters alternate, how
-much of it dictionary words cover, whether it is part of a path, and the words
-beside it.  Everything runs as column expressions within a row, so a scan
+Patterns find candidates: private key blocks and long strings with digits.  The forest then judges each occurrence by its length, how its
+characters alternate, how much of it dictionary words cover, whether it is part
+of a path, and the words beside it.  One occurrence judged a secret makes the
+value one everywhere in its text.  Everything runs as column expressions within a row, so a scan
 neither shuffles nor leaves the JVM.
 """
 
@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,20000}?-----END [A-Z ]{0,30}PRIVATE KEY-----"
-CANDIDATE = KEY_BLOCK + r"|\b(?=[A-Za-z_+/-]{0,60}[0-9])[A-Za-z0-9][A-Za-z0-9_+/-]{11,999}={0,2}"
+#: Starts only where a run of such characters does, so a long run is read once.
+LONG_STRING = r"(?<![A-Za-z0-9_+/-])([_+/-]*+)((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/-]{11,999}={0,2})"
+#: Stands around findings while a text is taken apart.
+EDGE = "\x01"
+#: Each pattern with its replacement, which puts edges around the finding.
+PATTERNS = [
+    (f"({KEY_BLOCK})|{LONG_STRING}", f"$2{EDGE}$1$3{EDGE}"),
+]
 #: Words that stand before secrets, and before strings that only look like one.
 TELLING = r"(?i)pass|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private"
 HARMLESS = r"(?i)commit|hash|sha|md5|checksum|digest|uuid|guid|etag|build|version|revision|example|sample|order|invoice"
@@ -36,6 +43,10 @@ DICTIONARY = (
     "update user value version video water which window with word work world would year your key api the and for"
 ).split()
 BESIDE = 28
+#: Characters of a finding that it is judged by.
+JUDGED = 1000
+#: Shorter secrets are masked only where they stand alone, not inside words.
+SHORT = 12
 MASK = "[SECRET]"
 
 
@@ -44,10 +55,8 @@ def _share(value: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(value, pattern, "")) / F.length(value)
 
 
-def _features(value: Column, text: Column) -> Column:
-    at = F.instr(text, value)
-    before = F.substring(text, F.greatest(at - BESIDE, F.lit(1)), F.least(at - 1, F.lit(BESIDE)))
-    after = F.substring(text, at + F.length(value), F.lit(1))
+def _features(found: Column) -> Column:
+    value, before, after = found["head"], found["before"], found["after"]
     runs = F.size(F.regexp_extract_all(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"), F.lit(0)))
     numbers = {
         "length": F.length(value),
@@ -62,30 +71,46 @@ def _features(value: Column, text: Column) -> Column:
         "telling": before.rlike(TELLING).cast("int"),
         "harmless": before.rlike(HARMLESS).cast("int"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("int"),
+        "unspoken": _share(F.lower(value), "[b-df-hj-np-tv-xz0-9]{4,}"),
+        "code": value.rlike(r"^[$%{<*]+[A-Za-z{(*]|[A-Za-z_]\(|^[A-Za-z_]+([.:]+[A-Za-z_]+)+$|[a-z],? [a-z]").cast("int"),
     }
-    return F.struct(value.alias("value"), at.alias("at"), *(c.cast("double").alias(n) for n, c in numbers.items()))
+    return F.struct(found["value"].alias("value"), *(c.cast("double").alias(n) for n, c in numbers.items()))
 
 
-FEATURES = ["length", "alternation", "variety", "dictionary", "digits", "capitals", "hex", "separators", "path", "telling", "harmless", "assigned"]
+FEATURES = ["length", "alternation", "variety", "dictionary", "digits", "capitals", "hex", "separators", "path", "telling", "harmless", "assigned", "unspoken", "code"]
 
 
-def labelled_findings(count: int = 3000, seed: int = 7) -> list[tuple[str, int]]:
+def labelled_findings(count: int = 6000, seed: int = 7) -> list[tuple[str, int]]:
     """Made-up findings in context, each labelled 1 (secret) or 0 (looks like one)."""
     rng = random.Random(seed)
     letters = string.ascii_letters + string.digits
     pick: Callable[[str, int], str] = lambda kinds, n: "".join(rng.choices(kinds, k=n))
     word = lambda: pick(string.ascii_lowercase, rng.randint(2, 9))
+    spoken = lambda: "".join(pick("bcdfghklmnprstvw", 1) + pick("aeiou", 1) + pick("nrstl", rng.randint(0, 1)) for _ in range(rng.randint(1, 4)))
     hexes, names = "0123456789abcdef", ["password", "secret", "token", "api_key", "auth_token", "access_key", "client_secret", "passwd"]
     assign = lambda value: f"{rng.choice(names)}{rng.choice(['=', ': ', ' = '])}{(q := rng.choice(['', chr(34), chr(39)]))}{value}{q}"
+
+    def key_block() -> str:
+        kind, end, body = rng.choice(["", "RSA ", "EC ", "ENCRYPTED "]), rng.choice(["\n", "\\n"]), rng.choice([hexes, letters + "+/"])
+        headers = rng.choice([[], ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{pick('0123456789ABCDEF', 32)}", ""]])
+        lines = [pick(body, 64) for _ in range(rng.randint(3, 26))]
+        return end.join([f"-----BEGIN {kind}PRIVATE KEY-----", *headers, *lines, f"-----END {kind}PRIVATE KEY-----"])
+
     secrets = [
         lambda: assign(pick(hexes, rng.choice([16, 18, 24, 32, 40, 64]))),
         lambda: assign(pick(letters, rng.randint(14, 48))),
         lambda: assign(pick(letters + "+/", rng.randint(20, 60)) + "=="),
-        lambda: "AKIA" + pick(string.ascii_uppercase + string.digits, 15) + "7",
-        lambda: rng.choice(["ghp_", "xoxb-", "sk_live_", "AIza"]) + pick(letters, rng.randint(28, 40)) + "4",
-        lambda: "-----BEGIN RSA PRIVATE KEY-----\n" + pick(letters + "+/", rng.randint(200, 900)) + "\n-----END RSA PRIVATE KEY-----",
+        lambda: "AKIA" + pick(string.ascii_uppercase + "234567", 16),
+        lambda: rng.choice(["ghp_", "xoxb-", "sk_live_", "AIza"]) + pick(letters, rng.randint(28, 40)),
+        lambda: assign(pick(letters + "!@#$%^&*?", rng.randint(7, 16))),
+        lambda: assign(spoken().capitalize() + rng.choice(["", "@", "_", "#"]) + pick(string.digits, rng.randint(2, 4)) + rng.choice(["", "!", "?", "$"])),
+        key_block,
     ]
     others = [
+        lambda: assign(rng.choice([spoken(), spoken(), rng.choice(DICTIONARY), spoken().capitalize()])),
+        lambda: assign(rng.choice(["None", "null", "true", "false", "string", "str", "required", "********", "xxxxxx", "...", "1", "0", str(rng.randint(2, 9999))])),
+        lambda: assign(rng.choice(["{0}.{1}", "get_{0}()", "{0}.{1}({0}", "${0}", "${{{0}}}", "<{0}>", "{{{{{0}}}}}", "your_{0}_{1}", "{0}_{1}", "{0}-{1}"]).format(spoken(), rng.choice(DICTIONARY))),
+        lambda: f'{rng.choice(names)}: "{" ".join(spoken() for _ in range(rng.randint(2, 12)))}"',
         lambda: pick(string.digits, rng.randint(12, 19)),
         lambda: f"{rng.choice(['id', 'uuid', 'order', 'request'])} {uuid.UUID(int=rng.getrandbits(128))}",
         lambda: f"{rng.choice(['commit', 'sha1', 'md5', 'checksum', 'etag', 'revision', 'build'])}{rng.choice([' ', ': ', '='])}{pick(hexes, rng.choice([32, 40, 64]))}",
@@ -139,21 +164,56 @@ def train_forest(spark: SparkSession, trees: int = 24, depth: int = 6) -> list[B
     return [_read_tree(tree.toDebugString.strip().splitlines()[1:]) for tree in forest.trees]
 
 
+def _occurrences(text: Column, pattern: str, edged: str) -> Column:
+    """Array of all findings of a pattern with what stands before and after each."""
+    plain = F.when(F.contains(text, F.lit(EDGE)), F.translate(text, EDGE, "\n")).otherwise(text)
+
+    def between(parts: Column) -> Column:
+        places = F.slice(F.sequence(F.lit(1), F.size(parts), F.lit(2)), F.lit(1), F.floor(F.size(parts) / 2).cast("int"))
+        return F.transform(places, lambda i: F.struct(
+            F.get(parts, i).alias("value"), F.left(F.get(parts, i), F.lit(JUDGED)).alias("head"),
+            F.right(F.get(parts, i - 1), F.lit(BESIDE)).alias("before"), F.left(F.get(parts, i + 1), F.lit(1)).alias("after"),
+        ))
+
+    return _once(F.split(F.regexp_replace(plain, pattern, edged), EDGE, -1), between)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _candidates(text: Column) -> Column:
-    values = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    return F.transform(values, lambda value: _features(value, text))
+    found = F.concat(*(_occurrences(text, pattern, edged) for pattern, edged in PATTERNS))
+    return F.transform(F.filter(found, lambda one: one["value"] != ""), _features)
+
+
+def _alone(value: Column) -> Column:
+    """Pattern for a value that is not part of a longer word."""
+    quoted = F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    return F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
 
 
 def secrets_in(text: str | Column, forest: list[Branch | float], least: float = 0.5) -> Column:
     """Array of the secrets in a text: ``value``, ``at`` (place of its first
-    occurrence, from 1) and ``score``, the share of trees that call it one."""
+    occurrence, from 1) and ``score``, the share of trees that call it one where
+    most do."""
     text = F.col(text) if isinstance(text, str) else text
 
     def judged(row: Column) -> Column:
         votes = [tree.vote(row) if isinstance(tree, Branch) else F.lit(tree) for tree in forest]
-        return F.struct(row["value"].alias("value"), row["at"].alias("at"), (sum(votes[1:], votes[0]) / len(votes)).alias("score"))
+        return F.struct(row["value"].alias("value"), (sum(votes[1:], votes[0]) / len(votes)).alias("score"))
 
-    return F.filter(F.transform(_candidates(text), judged), lambda found: found["score"] >= least)
+    def distinct(found: Column) -> Column:
+        def one(value: Column) -> Column:
+            scores = F.transform(F.filter(found, lambda other: other["value"] == value), lambda other: other["score"])
+            short_at = F.length(F.get(F.split(text, _alone(value), F.lit(2)), F.lit(0))) + 1
+            at = F.when(F.length(value) < SHORT, short_at).otherwise(F.instr(text, value))
+            return F.struct(value.alias("value"), at.alias("at"), F.array_max(scores).alias("score"))
+
+        return F.transform(F.array_distinct(F.transform(found, lambda other: other["value"])), one)
+
+    return _once(F.filter(F.transform(_candidates(text), judged), lambda found: found["score"] >= least), distinct)
 
 
 def find_secrets(documents: DataFrame, forest: list[Branch | float]) -> DataFrame:
@@ -170,5 +230,9 @@ def find_secrets(documents: DataFrame, forest: list[Branch | float]) -> DataFram
 def mask_secrets(documents: DataFrame, forest: list[Branch | float]) -> DataFrame:
     """``documents`` with every occurrence of a secret in ``text`` masked.  All
     rows and columns stay; a null text stays null."""
-    masked = F.aggregate(secrets_in("text", forest), F.col("text"), lambda text, found: F.replace(text, found["value"], F.lit(MASK)))
-    return documents.withColumn("text", masked)
+    def mask(text: Column, value: Column) -> Column:
+        return F.when(F.length(value) < SHORT, F.regexp_replace(text, _alone(value), F.lit(MASK))).otherwise(F.replace(text, value, F.lit(MASK)))
+
+    # Longer ones first, as a secret may hold another.
+    ordered = F.array_sort(F.transform(secrets_in("text", forest), lambda found: F.struct((-F.length(found["value"])).alias("order"), found["value"].alias("value"))))
+    return documents.withColumn("text", F.aggregate(ordered, F.col("text"), lambda text, found: mask(text, found["value"])))
