@@ -22,9 +22,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]{0,20000}?-----END [A-Z ]{0,30}PRIVATE KEY-----"
+_KEY_LINE = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+#: Line breaks may be escaped, and header lines may stand before the key.
+KEY_BLOCK = (
+    r"-----BEGIN " + _KEY_LINE + r"(?:[\s\\rn\"']{0,20}[A-Z][A-Za-z-]{2,30}: [^\n\\]{1,200}){0,9}"
+    r"[A-Za-z0-9+/=\s\\\"',>]*+-----END " + _KEY_LINE
+)
 #: Starts only where a run of such characters does, so a long run is read once.
-LONG_STRING = r"(?<![A-Za-z0-9_+/-])([_+/-]*+)((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/-]{11,999}={0,2})"
+LONG_STRING = r"(?<![A-Za-z0-9_+/-])([_+/-]*+)((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/-]{11,}+={0,2})"
 #: Stands around findings while a text is taken apart.
 EDGE = "\x01"
 #: Each pattern with its replacement, which puts edges around the finding.
