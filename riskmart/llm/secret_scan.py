@@ -1,6 +1,8 @@
 """Secrets in texts, with a random forest that removes false findings.
 
-Patterns find candidates: private key blocks and long strings with digits.  The forest then judges each occurrence by its length, how its
+Patterns find candidates: private key blocks, strings with the prefix of a known
+kind of key, long strings with digits, and whatever is assigned to a name like
+``password``.  The forest then judges each occurrence by its length, how its
 characters alternate, how much of it dictionary words cover, whether it is part
 of a path, and the words beside it.  One occurrence judged a secret makes the
 value one everywhere in its text.  Everything runs as column expressions within a row, so a scan
@@ -28,13 +30,27 @@ KEY_BLOCK = (
     r"-----BEGIN " + _KEY_LINE + r"(?:[\s\\rn\"']{0,20}[A-Z][A-Za-z-]{2,30}: [^\n\\]{1,200}){0,9}"
     r"[A-Za-z0-9+/=\s\\\"',>]*+-----END " + _KEY_LINE
 )
+KNOWN_KEY = (
+    r"(?<![A-Za-z0-9])(?:A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[a-z]-|[prs]k_(?:live|test)_|sk-|SG\.|hf_|npm_|pypi-|eyJ)"
+    r"[A-Za-z0-9_+/=-]{12,}+(?:\.[A-Za-z0-9_+/=-]++){0,9}"
+)
 #: Starts only where a run of such characters does, so a long run is read once.
 LONG_STRING = r"(?<![A-Za-z0-9_+/-])([_+/-]*+)((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/-]{11,}+={0,2})"
+ASSIGNMENT = (
+    r"(?i:pass(?![aei])|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth(?!or)|credential|bearer)"
+    r"[\w.-]{0,30}\\?[\"']?\]?\s{0,3}(?:=>|:=|==?|:)\s{0,3}(?:(?i:bearer|basic|token)\s{1,3})?\\?[\"']?"
+)
+ASSIGNED = (
+    r"(?<=\\\")[^\"\\\n]++(?=\\\")"
+    r"|(?<=\")[^\"\\\n]*+(?:\\.[^\"\\\n]*+){0,500}+(?=\")|(?<=')[^'\\\n]*+(?:\\.[^'\\\n]*+){0,500}+(?=')"
+    r"|[^\s\"'<>]*[^\s\"'<>,;.)\]}]"
+)
 #: Stands around findings while a text is taken apart.
 EDGE = "\x01"
 #: Each pattern with its replacement, which puts edges around the finding.
 PATTERNS = [
-    (f"({KEY_BLOCK})|{LONG_STRING}", f"$2{EDGE}$1$3{EDGE}"),
+    (f"({KEY_BLOCK}|{KNOWN_KEY})|{LONG_STRING}", f"$2{EDGE}$1$3{EDGE}"),
+    (f"({ASSIGNMENT})({ASSIGNED})", f"$1{EDGE}$2{EDGE}"),
 ]
 #: Words that stand before secrets, and before strings that only look like one.
 TELLING = r"(?i)pass|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private"
