@@ -24,7 +24,7 @@ from riskmart.llm.runtime import Memo, alone
 
 #: Weight of a triple with a letter skipped, where one without has 1.
 DISCOUNT = 0.6
-LANDMARKS = 96
+LANDMARKS = 128
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\w)")
 GAP = re.compile(r"[\W_]+")
 
@@ -76,9 +76,10 @@ class WordKernel:
         return alike * alike  # the fourth power: chance overlaps count for little
 
 
-def choose_landmarks(documents: list[list[list[str]]], toxic: np.ndarray, count: int = LANDMARKS) -> list[str]:
+def choose_landmarks(documents: list[list[list[str]]], toxic: np.ndarray, count: int = LANDMARKS) -> tuple[list[str], int]:
     """Words that tell most between the classes, most of them from toxic texts;
-    a word too much like a chosen one is passed over."""
+    a word too much like a chosen one is passed over.  Also returns how many of
+    the first ones speak for toxic texts, which is fewer in a small vocabulary."""
     seen = [Counter(), Counter()]
     for document, label in zip(documents, toxic):
         seen[label].update({GAP.sub("", w) for s in document for w in s} - {""})
@@ -95,7 +96,7 @@ def choose_landmarks(documents: list[list[list[str]]], toxic: np.ndarray, count:
             words.append(word)
             if len(words) == count - len(usual):
                 break
-    return words + usual
+    return words + usual, sum(tell[w] > 0 for w in words)
 
 
 def support_vector_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -159,7 +160,7 @@ def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel
         model.final[3] = 0.0 if not labels else 10.0 * (2 * labels[0] - 1)
         return model
     documents = [sentences(t) for t in texts]
-    landmarks = choose_landmarks(documents, toxic)
+    landmarks, rude = choose_landmarks(documents, toxic)
     kernel = WordKernel(landmarks)
     words = Memo(lambda word: kernel(GAP.sub("", word)), 50_000)
     between = np.array([kernel(w) for w in landmarks])
@@ -167,7 +168,7 @@ def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel
     whiten = vectors * (1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
     x = np.array([np.sum([words[w] for w in s], axis=0) if s else kernel.none for d in documents for s in d], np.float32)
     owner = np.repeat(np.arange(len(documents)), list(map(len, documents)))
-    telling = x[:, :len(landmarks) * 3 // 4].sum(axis=1)
+    telling = x[:, :rude].sum(axis=1)
     x = x @ whiten.astype(np.float32)
     clean = np.flatnonzero(toxic[owner] == 0)
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -192,7 +193,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     return documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityModel:
+def toxicity_model(documents: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of either class, a bound
     that keeps the sample within the driver's memory at every corpus size.  The
     scores are then set to the rate of toxic documents among all labelled ones."""
