@@ -11,12 +11,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.llm import byte_pair, exact_dedup, html_text, lattice_dedup, line_dedup, packing, secret_scan, simhash, toxicity, word_pieces
+from riskmart.llm import (
+    byte_pair,
+    centroid_clusters,
+    exact_dedup,
+    harmonic_packing,
+    html_text,
+    lattice_dedup,
+    line_dedup,
+    packing,
+    secret_scan,
+    simhash,
+    spelling_variants,
+    toxicity,
+    word_pieces,
+)
 
 PAIR_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 SHINGLE_WORDS, MAX_BITS = 3, 2
 SEQUENCE_TOKENS = 2048
+SHORT_SEQUENCE_TOKENS = 1024
+#: One word in so many is misspelt on purpose, to see that variants are found.
+MISSPELT = 199
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +106,30 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text they decode to."""
     return byte_pair.round_trip(table(spark, folder, "documents"), vocabulary(PAIR_VOCABULARY))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and how far it lies from the centroid."""
+    found = centroid_clusters.centroid_clusters(table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2("centroid", 256)).drop("centroid")
+
+
+def short_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """A place in a short training sequence for every piece of every document."""
+    return harmonic_packing.harmonic_sequences(table(spark, folder, "documents"), vocabulary(PAIR_VOCABULARY), SHORT_SEQUENCE_TOKENS)
+
+
+def misspelt_words(documents: DataFrame) -> DataFrame:
+    """Every word of the documents, some of them without one of their letters.
+    Which ones, and which letter, follows from a checksum of document and word."""
+    words = documents.select("doc_id", F.explode(spelling_variants.words_of(F.col("text"))).alias("word"))
+    marked = words.withColumn("mark", F.crc32(F.concat_ws(":", "doc_id", "word")))
+    at = (F.col("mark") % F.char_length("word")).cast("int")
+    shorter = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.char_length("word")))
+    return marked.select(F.when(F.col("mark") % MISSPELT == 0, shorter).otherwise(F.col("word")).alias("word"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents, the usual form it is a variant of,
+    and where following such forms ends."""
+    return spelling_variants.spelling_variants(misspelt_words(table(spark, folder, "documents")))
