@@ -9,6 +9,7 @@ is cut down to the sizes that classes hold without one.
 
 from __future__ import annotations
 
+import json
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -16,12 +17,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
-from riskmart.llm.byte_pair import pair_encoder
+from riskmart.llm.byte_pair import WORDS, byte_letters
 from riskmart.llm.runtime import alone, stored
 
 COLUMNS = {
@@ -32,6 +35,30 @@ COLUMNS = {
 SPARE = 100
 
 
+class FastIds:
+    """Token ids of whole texts for one byte-level vocabulary file's content."""
+
+    def __init__(self, spec: str):
+        file, letters = json.loads(spec), byte_letters()
+        vocab, special = file["model"]["vocab"], {t["content"]: t["id"] for t in file["added_tokens"]}
+        merged = (pair if isinstance(pair, str) else " ".join(pair) for pair in file["model"]["merges"])
+        tokens = list(dict.fromkeys([*(t for t in vocab if t in letters), *(pair.replace(" ", "") for pair in merged)]))
+        self.ids = np.array([*map(vocab.get, tokens), *special.values()], "<u4")
+        ranks = {bytes(letters[c] for c in token): rank for rank, token in enumerate(tokens)}
+        marks = {content: len(ranks) + i for i, content in enumerate(special)}
+        self.tokenizer = Encoding("vocabulary", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=marks)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        return self.ids[self.tokenizer.encode_to_numpy(text, allowed_special="all")].tobytes()
+
+
+@lru_cache(maxsize=2)
+def fast_ids(spec: str) -> FastIds:
+    """One tokenizer per worker and vocabulary, kept between tasks."""
+    return FastIds(spec)
+
+
 @lru_cache(maxsize=None)
 def cuts(length: int, spare: int, size: int) -> tuple[int, ...]:
     """Lengths that the end of a document is cut into.  It stays whole if its
@@ -107,7 +134,7 @@ def harmonic_sequences(documents: DataFrame, vocabulary: str, size: int = 1024,
     spec = documents.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = alone(pair_encoder(spec.value)).encode
+        encode = alone(fast_ids(spec.value)).encode
         sequences = Sequences(size, TaskContext.get().partitionId() << 40)
         for batch in batches:
             rows = []

@@ -58,7 +58,7 @@ class WordIds:
         if len(ends) == len(words):  # else each is tokenized by itself when asked for
             octets, at = ids.tobytes(), 0
             for word, end in zip(words, (4 * ends).tolist()):
-                self.words[word] = octets[at:end]
+                self.words.keep(word, octets[at:end])
                 at = end
 
     def _chunk(self, chunk: bytes) -> bytes:

@@ -21,13 +21,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Longer keys are not remembered.  They are rarely words, and text without spaces would fill a worker's memory.
+LONGEST_KEY = 64
+
+
 class Memo(dict):
     """Results of ``make(key)``, computed once per key while they are kept.
 
     Running text repeats its words, so a worker that remembers them does the
     costly part once per distinct word.  After ``limit`` new entries the older
-    ones go, except those asked for since, which bounds a worker's memory
-    whatever the corpus holds.
+    ones go, except those asked for since.  With the limit on a key's length,
+    that bounds a worker's memory whatever the corpus holds.
     """
 
     def __init__(self, make: Callable, limit: int = 400_000):
@@ -35,15 +39,22 @@ class Memo(dict):
         self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
+        if len(key) > LONGEST_KEY:
+            return self.make(key)
         value = self.older.get(key)
         if value is None:
             value = self.make(key)
-        self[key] = value
+        self.keep(key, value)
         return value
 
+    def keep(self, key, value) -> None:
+        """Remember a result that was made elsewhere."""
+        if len(key) <= LONGEST_KEY:
+            if len(self) >= self.limit:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+
     def forget(self) -> None:
         self.clear()
         self.older = {}
