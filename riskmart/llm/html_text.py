@@ -28,7 +28,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?:\s[^>]*)?/>"
     r"|<(?P<hidden>script|style|noscript|template|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that stand within a line of text, and those that have no content.

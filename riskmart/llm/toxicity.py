@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from riskmart.llm.runtime import Memo, alone
 #: Weight of a triple with a letter skipped, where one without has 1.
 DISCOUNT = 0.6
 LANDMARKS = 128
+#: Sentences whose products are added up together.
+BLOCK = 4096
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\w)")
 GAP = re.compile(r"[\W_]+")
 
@@ -99,14 +103,27 @@ def choose_landmarks(documents: list[list[list[str]]], toxic: np.ndarray, count:
     return words + usual, sum(tell[w] > 0 for w in words)
 
 
-def support_vector_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Linear machine with squared hinge loss by Newton steps; last weight is the bias."""
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
-    w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
+def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows by the few thousand, so that no second copy of a large table is made."""
+    return (rows[at:at + BLOCK] for at in range(0, len(rows), BLOCK))
+
+
+def _products(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return np.concatenate([part @ w for part in _blocks(x)])
+
+
+def support_vector_weights(x: np.ndarray, rows: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Linear machine with squared hinge loss by Newton steps, learned from some
+    ``rows`` of ``x`` with signs ``y``; last weight is the bias."""
+    inside = np.ones(len(rows), bool)
     for _ in range(30):
-        part = x[inside] * weight[inside, None].astype(np.float32)
-        w = np.linalg.solve(x[inside].T @ part + ridge * np.eye(len(w)), part.T @ y[inside])
-        now = y * (x @ w) < 1
+        gram, target = ridge * np.eye(x.shape[1] + 1), np.zeros(x.shape[1] + 1)
+        for own in _blocks(np.flatnonzero(inside)):
+            part = np.column_stack([x[rows[own]], np.ones(len(own))])
+            gram += part.T @ (part * weight[own, None])
+            target += part.T @ (weight[own] * y[own])
+        w = np.linalg.solve(gram, target)
+        now = y * (_products(x, w[:-1])[rows] + w[-1]) < 1
         if (now == inside).all() or not now.any():
             break
         inside = now
@@ -153,23 +170,29 @@ def _restored(kernel: WordKernel, beta: np.ndarray, bias: float, final: np.ndarr
 
 
 def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel:
-    """Learn from labelled texts.  With one class only, every score is that class's rate."""
+    """Learn from labelled texts.  With one class only, every text is put into it;
+    without any labels no text counts as toxic."""
     toxic = np.array(labels, int)
     if len(set(labels)) < 2:
         model = ToxicityModel(["^"], np.zeros(1), 0.0)
-        model.final[3] = 0.0 if not labels else 10.0 * (2 * labels[0] - 1)
+        model.final[3] = 10.0 if any(labels) else -10.0
         return model
-    documents = [sentences(t) for t in texts]
+    documents = [[list(map(intern, s)) for s in sentences(t)] for t in texts]
     landmarks, rude = choose_landmarks(documents, toxic)
     kernel = WordKernel(landmarks)
-    words = Memo(lambda word: kernel(GAP.sub("", word)), 50_000)
+    words = Memo(lambda word: kernel(GAP.sub("", word)), 20_000)
     between = np.array([kernel(w) for w in landmarks])
     values, vectors = np.linalg.eigh((between + between.T) / 2)
     whiten = vectors * (1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    x = np.array([np.sum([words[w] for w in s], axis=0) if s else kernel.none for d in documents for s in d], np.float32)
     owner = np.repeat(np.arange(len(documents)), list(map(len, documents)))
+    x = np.zeros((len(owner), len(landmarks)), np.float32)
+    for row, sentence in zip(x, (s for d in documents for s in d)):
+        if sentence:
+            row[:] = np.sum([words[w] for w in sentence], axis=0)
+    del documents, words
     telling = x[:, :rude].sum(axis=1)
-    x = x @ whiten.astype(np.float32)
+    for part in _blocks(x):
+        part[:] = part @ whiten
     clean = np.flatnonzero(toxic[owner] == 0)
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     for _ in range(passes):
@@ -177,11 +200,15 @@ def train(texts: list[str], labels: list[int], passes: int = 3) -> ToxicityModel
         used = np.concatenate([best[toxic == 1], clean])
         y = np.where(toxic[owner[used]] == 1, 1.0, -1.0)
         weight = np.where(y > 0, len(clean) / max(1, (y > 0).sum()) / 4, 1.0)
-        w = support_vector_weights(x[used], y, weight)
-        telling = x @ w[:-1]
+        w = support_vector_weights(x, used, y, weight)
+        telling = _products(x, w[:-1])
+    del x
     model = ToxicityModel(landmarks, whiten @ w[:-1], float(w[-1]))
+    model.words.limit = model.chunks.limit = 50_000  # here; workers remember more
     found = np.array([model.features(t) for t in texts])
     model.final = logistic_weights(found, toxic)
+    model.words.forget()
+    model.chunks.forget()
     return model
 
 
