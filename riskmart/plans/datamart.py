@@ -2,10 +2,10 @@
 
 Each layer table is one lazy plan over the whole range, written once and
 partitioned by snapshot month, so the number of Spark jobs does not grow
-with the number of months.  Writes replace exactly the months of the run,
-which makes every step safe to redo: a restarted build skips the steps its
-progress log marks as committed and redoes the rest, and a one-month rerun
-rewrites that month in every table and nothing else.
+with the number of months.  A build writes beside the tables that readers see
+and switches all of them in one step at its end.  A restarted build takes over
+the steps that its progress log marks as finished; a one-month rerun writes that
+month of every table and nothing else.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ from riskmart.schemas import (
     SNAPSHOT,
     SOURCE_TABLES,
 )
-from riskmart.sources.store import Progress, files_signature, read_table, table_path, version_path, write_months
+from riskmart.sources.store import Progress, files_signature, table_path, version_path
+from riskmart.sources.versions import Months, TableVersions, read_runs, write_run
 
 SILVER_SOURCES = {
     SILVER_LOANS: (LOANS, silver.silver_loans),
@@ -53,6 +54,7 @@ SILVER_SOURCES = {
 
 FEATURE_TABLES = (SILVER_FINANCIALS, SILVER_ATTRIBUTES, SILVER_CLICKSTREAM)
 IDENTITY_NUMBER = "SSN"  # silver keeps only a flag of it
+SWITCHED = "switch"  # marks a build whose tables readers already follow
 
 STEPS = (
     *[f"bronze/{name}" for name in SOURCE_TABLES],
@@ -83,13 +85,20 @@ class Datamart:
         self.root = root.rstrip("/")
         self.start, self.end, self.run_date = str(start), str(end), str(run_date)
         self.months = month_starts(start, end)
+        self.versions = TableVersions(spark, self.root)
+        self.current = self.versions.version().tables
+        self.written: dict[str, Months] = {}  # by this run, not yet seen by others
 
     # Locations -----------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
+        """Folder of a table; published stores are named by run date and period."""
+        if layer == "publish":
+            return version_path(self.root, name, self.run_date, self.start, self.end)
         return table_path(self.root, layer, name)
 
-    def version(self, name: str) -> str:
-        return version_path(self.root, name, self.run_date, self.start, self.end)
+    def key(self, layer: str, name: str) -> str:
+        """Name of a table among the versioned ones."""
+        return self.path(layer, name).removeprefix(f"{self.root}/")
 
     def schema(self, layer: str, name: str) -> StructType:
         """Declared columns, then delivered ones that no schema names."""
@@ -105,7 +114,12 @@ class Datamart:
         return [f for f in self.sources[SILVER_SOURCES[silver_name][0]].schema.fields if f.name not in known]
 
     def read(self, layer: str, name: str, months: Iterable[dt.date] | None = None) -> DataFrame:
-        return read_table(self.spark, self.path(layer, name), self.schema(layer, name), months)
+        """A table as readers see it, with what this run has written so far."""
+        key = self.key(layer, name)
+        stored = self.current.get(key, {}) | self.written.get(key, {})
+        if months is not None:
+            stored = {month: stored.get(month) for month in months}
+        return read_runs(self.spark, self.path(layer, name), stored, self.schema(layer, name))
 
     # Steps ----------------------------------------------------------------
     def _bronze(self, name: str, months: list[dt.date]) -> DataFrame:
@@ -123,30 +137,63 @@ class Datamart:
         return gold.feature_store(*[self.read("silver", table, months) for table in FEATURE_TABLES])
 
     def run_step(self, step: str, months: list[dt.date]) -> None:
+        """Write ``months`` of one table; readers see them after the switch."""
         layer, name = step.split("/")
         builders: dict[str, Callable[[str, list[dt.date]], DataFrame]] = {
             "bronze": self._bronze,
             "silver": self._silver,
             "gold": self._gold,
+            "publish": lambda name, months: self.read("gold", name, months),
         }
-        if layer == "publish":
-            write_months(self.read("gold", name, months), self.version(name), months)
-        else:
-            write_months(builders[layer](name, months), self.path(layer, name), months)
+        self._take(step, write_run(builders[layer](name, months), self.path(layer, name), months))
+
+    def _take(self, step: str, months: Months) -> None:
+        self.written.setdefault(self.key(*step.split("/")), {}).update(months)
 
     def refresh(self, months: Iterable[str | dt.date] | None = None, steps: Iterable[str] | None = None,
                 progress: Progress | None = None) -> None:
-        """Rebuild ``months`` (default: the whole run) in the given steps
-        (default: all, in layer order), skipping steps ``progress`` marks done."""
+        """Write ``months`` (default: the whole run) in the given steps (default:
+        all, in layer order), taking over the steps that ``progress`` marks finished."""
         months = self.months if months is None else [to_date(m) for m in months]
         wanted = list(STEPS) if steps is None else [s for s in STEPS if s in set(steps)]
-        done = progress.finished() if progress is not None else set()
+        done = progress.finished() if progress is not None else {}
         for step in wanted:
             if step in done:
+                self._take(step, done[step])
                 continue
             self.run_step(step, months)
             if progress is not None:
-                progress.mark(step)
+                progress.mark(step, self.written[self.key(*step.split("/"))])
+
+    def switch(self) -> None:
+        """Show readers everything this run has written, all tables in one step."""
+        if self.written:
+            self.current = self.versions.switch(self.written).tables
+            self.written = {}
+
+    def refresh_changed(self) -> DataFrame:
+        """Bring the tables up to date with the sources, writing only months whose
+        source rows changed; the audit, with what was ``rebuilt``."""
+        changed = {name: self._changed_months(name) for name in SOURCE_TABLES}
+        features = {month for name in FEATURE_TABLES for month in changed[SILVER_SOURCES[name][0]]}
+        plan = {f"bronze/{name}": changed[name] for name in SOURCE_TABLES}
+        plan |= {f"silver/{name}": changed[source] for name, (source, _) in SILVER_SOURCES.items()}
+        for layer in ("gold", "publish"):
+            plan |= {f"{layer}/{LABEL_STORE}": changed[LOANS], f"{layer}/{FEATURE_STORE}": sorted(features)}
+        for step, months in plan.items():
+            if months:
+                self.run_step(step, months)
+        self.switch()
+        rebuilt = [(*step.split("/"), month) for step, months in plan.items() for month in months]
+        rebuilt = self.spark.createDataFrame(rebuilt, f"layer string, table_name string, {SNAPSHOT} date")
+        marked = self.audit().join(rebuilt.withColumn("rebuilt", F.lit(True)), rebuilt.columns, "left")
+        return marked.withColumn("rebuilt", F.coalesce("rebuilt", F.lit(False)))
+
+    def _changed_months(self, source: str) -> list[dt.date]:
+        """Months whose delivered rows are not the stored ones, in whatever order."""
+        delivered, stored = (row_marks(rows) for rows in (self._bronze(source, self.months), self.read("bronze", source)))
+        differ = delivered.join(stored.withColumnRenamed("mark", "old"), SNAPSHOT, "full").where("not mark <=> old")
+        return sorted(row[SNAPSHOT] for row in differ.select(SNAPSHOT).collect())
 
     # Audit -------------------------------------------------------------------
     def audit(self, layers: Iterable[str] = ("bronze", "silver", "gold")) -> DataFrame:
@@ -168,12 +215,20 @@ class Datamart:
             out = out.unionByName(part)
         return out
 
-    def run_key(self) -> str:
-        """Names the build's progress log: new source files start a new one."""
-        text = f"{self.start}|{self.end}|{self.run_date}|{files_signature(self.spark, self.sources)}"
+    def run_key(self, delivery: str | None = None) -> str:
+        """Names the build's progress log.  A new delivery starts a new one; without
+        a name for it, deliveries are told apart by their files."""
+        text = f"{self.start}|{self.end}|{self.run_date}|{delivery or files_signature(self.spark, self.sources)}"
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def row_marks(rows: DataFrame) -> DataFrame:
+    """Per month a mark that changes with any row, repeats counted and order ignored."""
+    columns = [F.col(c) for c in rows.columns]
+    total = F.sum(F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)"))
+    return rows.groupBy(SNAPSHOT).agg(F.struct(F.count("*").alias("rows"), total.alias("total")).alias("mark"))
+
+
 def build_datamart(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -181,16 +236,23 @@ def build_datamart(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     run_date: str = DEFAULT_RUN_DATE,
-    steps: Iterable[str] | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Build (or resume building) every layer for the range; return the audit.
 
+    Readers see the tables as they were until the whole build is written.
     Progress is recorded per step under the root, so calling this again with
     the same parameters after a stop finishes the build without redoing or
-    doubling committed work.  Once the source files change, every step runs again.
+    doubling finished work.  Once the source files change, every step runs again.
+    Name the ``delivery`` where sources differ otherwise than by their files, or
+    have too many files to look through.
     """
     mart = Datamart(spark, sources, root, start, end, run_date)
-    mart.refresh(steps=steps, progress=Progress(spark, root, mart.run_key()))
+    progress = Progress(spark, root, mart.run_key(delivery))
+    if SWITCHED not in progress.finished():
+        mart.refresh(progress=progress)
+        mart.switch()
+        progress.mark(SWITCHED)
     return mart.audit()
 
 
@@ -205,12 +267,13 @@ def rerun_month(
 ) -> DataFrame:
     """Rebuild one month through every layer from the current sources.
 
-    Only that month's partitions are rewritten, in the layer tables and in
-    the published versions; a month that now yields no rows keeps none.
-    Running it twice changes nothing.
+    Only that month is written, in the layer tables and in the published
+    versions, and all of them switch in one step; a month that now yields no
+    rows keeps none.  Running it twice changes nothing.
     """
     mart = Datamart(spark, sources, root, start, end, run_date)
     mart.refresh(months=[month])
+    mart.switch()
     return mart.audit()
 
 

@@ -17,11 +17,12 @@ from riskmart.models.default_risk import backtest, loans_to_score, train_and_sco
 from riskmart.operators import cleaning, joins
 from riskmart.operators.profiling import rows_by_month
 from riskmart.operators.snapshots import snapshot_filter as filter_snapshots
-from riskmart.plans import gold, profiles, reports, silver
+from riskmart.plans import feature_quality, gold, profiles, reports, silver
 from riskmart.plans.datamart import STEPS, Datamart, build_datamart
 from riskmart.schemas import (
     ATTRIBUTES,
     CLICKSTREAM,
+    CUSTOMER,
     DEFAULT_END,
     DEFAULT_RUN_DATE,
     DEFAULT_START,
@@ -125,6 +126,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Store every source's snapshot rows uncleaned; rows stored per table and month."""
     mart = Datamart(spark, read_sources(spark, folder), new_run_folder(spark, "bronze_ingest"), START, END)
     mart.refresh(steps=[s for s in STEPS if s.startswith("bronze/")])
+    mart.switch()
     return mart.audit(["bronze"]).where(F.col("rows") > 0).select("table_name", SNAPSHOT, "rows")
 
 
@@ -157,6 +159,7 @@ def silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
         silver_from_sources=True,
     )
     mart.refresh(steps=[s for s in STEPS if s.startswith("silver/")])
+    mart.switch()
     return mart.audit(["silver"]).select("table_name", SNAPSHOT, "rows")
 
 
@@ -301,6 +304,7 @@ def datamart_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     with the columns that no schema names."""
     mart = Datamart(spark, read_csv_sources(spark, folder), new_run_folder(spark, "datamart_from_csv"), START, END, RUN_DATE)
     mart.refresh(steps=[s for s in STEPS if not s.startswith("publish/")])
+    mart.switch()
     return mart.read("gold", FEATURE_STORE)
 
 
@@ -365,6 +369,25 @@ def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
     return gold.labelled_features(silver_loans_rows(spark, folder), feature_store(spark, folder))
 
 
+def feature_information_value(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each feature tells loans that turn bad from the others, by decile."""
+    root = new_run_folder(spark, "feature_information_value")
+    rows = stored_rows(labelled_features(spark, folder), f"{root}/loans")
+    columns = [c for c in FEATURE_STORE_SCHEMA.fieldNames() if c not in (CUSTOMER, SNAPSHOT)]
+    return feature_quality.information_value(rows, columns, f"{root}/ranked")
+
+
+def feature_stability_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature has drifted from the first month."""
+    ranked = f"{new_run_folder(spark, 'feature_stability_by_month')}/ranked"
+    return feature_quality.stability_by_month(feature_store(spark, folder), ranked)
+
+
+def feature_correlation_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features repeat each other, by calendar year."""
+    return feature_quality.correlation_by_year(feature_store(spark, folder))
+
+
 def default_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Bad rates by score band on label months after those the model learned from."""
     root = new_run_folder(spark, "default_risk_backtest")

@@ -62,9 +62,13 @@ def write_months(
     path: str,
     months: Iterable[str | dt.date],
     partition_col: str = SNAPSHOT,
+    further: Iterable[str] = (),
 ) -> dict[dt.date, int]:
     """Store ``df`` at ``path`` by month, replacing exactly ``months``.
 
+    With ``further`` partition columns, only the partitions that ``df`` has rows
+    of are replaced.
+
     ``df`` must only hold rows of those months.  Returns the rows written per
     month, gathered during the write itself by an observation, so no second
     pass over the data runs.  Rows are brought together by month first, which
@@ -80,13 +84,13 @@ def write_months(
         .observe(observation, *metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(partition_col, *further)
         .parquet(path)
     )
     values = observation.get
     counts = {m: int(values[_month_key(m)]) for m in months}
     for month, rows in counts.items():
-        if rows == 0:
+        if rows == 0 and not further:
             replace_month(df.limit(0), path, month, partition_col)
     return counts
 
@@ -127,28 +131,33 @@ def publish_version(df: DataFrame, path: str, partition_col: str = SNAPSHOT) ->
 
 
 class Progress:
-    """Steps of a build that have committed, recorded next to its tables.
+    """Steps of a build that have finished, recorded next to its tables.
 
-    Each finished step writes a one-row marker after its table has committed,
-    so a restarted build skips committed steps and redoes the rest; redoing a
-    step is safe because its writes replace whole months.
+    Each finished step writes a marker with the runs that hold its months, so a
+    restarted build takes those over and does the rest.  What an unfinished step
+    has written belongs to no run that anybody reads.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_key: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_progress/{run_key}"
 
-    def finished(self) -> set[str]:
+    def finished(self) -> dict[str, dict[dt.date, str | None]]:
+        """Finished steps, with the run that wrote each of their months."""
         try:
-            rows = self.spark.read.schema("step string").json(f"{self.path}/*").collect()
+            rows = self.spark.read.schema("step string, month date, run string").json(f"{self.path}/*").collect()
         except AnalysisException:
-            return set()
-        return {row.step for row in rows}
-
-    def mark(self, step: str) -> None:
-        self.spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.path}/{step.replace('/', '_')}")
+            return {}
+        steps: dict[str, dict[dt.date, str | None]] = {row.step: {} for row in rows}
+        for row in rows:
+            if row.month:
+                steps[row.step][row.month] = row.run
+        return steps
+
+    def mark(self, step: str, months: dict[dt.date, str | None] | None = None) -> None:
+        rows = [(step, None, None), *((step, month, run) for month, run in (months or {}).items())]
+        marker = self.spark.createDataFrame(rows, "step string, month date, run string").coalesce(1)
+        marker.write.mode("overwrite").json(f"{self.path}/{step.replace('/', '_')}")
 
 
 def files_signature(spark: SparkSession, sources: dict[str, DataFrame]) -> str:
