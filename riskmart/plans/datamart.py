@@ -85,6 +85,8 @@ class Datamart:
         self.root = root.rstrip("/")
         self.start, self.end, self.run_date = str(start), str(end), str(run_date)
         self.months = month_starts(start, end)
+        self.others = [name for name in sources if name not in SOURCE_TABLES]  # kept in bronze only
+        self.steps = (*(f"bronze/{name}" for name in self.others), *STEPS)
         self.versions = TableVersions(spark, self.root)
         self.current = self.versions.version().tables
         self.written: dict[str, Months] = {}  # by this run, not yet seen by others
@@ -155,7 +157,7 @@ class Datamart:
         """Write ``months`` (default: the whole run) in the given steps (default:
         all, in layer order), taking over the steps that ``progress`` marks finished."""
         months = self.months if months is None else [to_date(m) for m in months]
-        wanted = list(STEPS) if steps is None else [s for s in STEPS if s in set(steps)]
+        wanted = [s for s in self.steps if steps is None or s in set(steps)]
         done = progress.finished() if progress is not None else {}
         for step in wanted:
             if step in done:
@@ -174,9 +176,9 @@ class Datamart:
     def refresh_changed(self) -> DataFrame:
         """Bring the tables up to date with the sources, writing only months whose
         source rows changed; the audit, with what was ``rebuilt``."""
-        changed = {name: self._changed_months(name) for name in SOURCE_TABLES}
+        changed = {name: self._changed_months(name) for name in self.sources}
         features = {month for name in FEATURE_TABLES for month in changed[SILVER_SOURCES[name][0]]}
-        plan = {f"bronze/{name}": changed[name] for name in SOURCE_TABLES}
+        plan = {f"bronze/{name}": months for name, months in changed.items()}
         plan |= {f"silver/{name}": changed[source] for name, (source, _) in SILVER_SOURCES.items()}
         for layer in ("gold", "publish"):
             plan |= {f"{layer}/{LABEL_STORE}": changed[LOANS], f"{layer}/{FEATURE_STORE}": sorted(features)}
@@ -199,7 +201,7 @@ class Datamart:
     def audit(self, layers: Iterable[str] = ("bronze", "silver", "gold")) -> DataFrame:
         """Rows stored per layer, table and month of the run; 0 when none."""
         every = (
-            [("bronze", name) for name in SOURCE_TABLES]
+            [("bronze", name) for name in (*SOURCE_TABLES, *self.others)]
             + [("silver", name) for name in SILVER_SOURCES]
             + [("gold", LABEL_STORE), ("gold", FEATURE_STORE)]
         )

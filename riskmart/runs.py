@@ -303,7 +303,7 @@ def datamart_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every layer built from a folder of delivered CSV files; the feature store,
     with the columns that no schema names."""
     mart = Datamart(spark, read_csv_sources(spark, folder), new_run_folder(spark, "datamart_from_csv"), START, END, RUN_DATE)
-    mart.refresh(steps=[s for s in STEPS if not s.startswith("publish/")])
+    mart.refresh(steps=[s for s in mart.steps if not s.startswith("publish/")])
     mart.switch()
     return mart.read("gold", FEATURE_STORE)
 

@@ -16,15 +16,18 @@ falls), so the current answer is the max or min over the stored changes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from riskmart.operators.joins import KEYS
 from riskmart.operators.snapshots import snapshot_filter
 from riskmart.plans import gold, silver
 from riskmart.schemas import (
     CLICKSTREAM,
+    CUSTOMER,
     DEFAULT_END,
     DEFAULT_START,
     FEATURE_STORE_SCHEMA,
@@ -158,19 +161,21 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, files_
     )
 
 
+def _keys_stream(spark: SparkSession, tables: dict[str, StructType]) -> DataFrame:
+    """Customer and month of every row that the given silver tables receive."""
+    streams = [read_table_stream(spark, path, schema).select(*KEYS) for path, schema in tables.items()]
+    return reduce(DataFrame.unionByName, streams)
+
+
 def feature_store_stream(spark: SparkSession, folder: str, out: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Feature rows built as clickstream, financial and attribute rows land.
 
     Two stages, as in the layered batch build.  Each source is first cleaned
-    into its own silver table as its rows land; the gold stream then reads
-    those silver tables as streams, so its plan holds plain typed columns
-    rather than every repair rule (a plan joining the repair expressions of
-    three sources is slow to optimise, once per micro-batch).
-
-    The join is a stream-stream inner join on customer and month: each side's
-    rows wait in the join state for their partners, so the result does not
-    depend on which side lands first.  With no lateness cutoff the state
-    keeps every profile; a watermark on the month would bound it.
+    into its own silver table as its rows land.  The second stage follows only
+    which customers and months those tables received.  It builds their feature
+    rows anew from stored silver and appends them, so no join state is kept
+    however long the stream runs.  Silver only grows, so of a customer and month
+    appended more than once, the last batch holds all rows.
     """
     silver_tables = {}
     for table, name, clean, schema in (
@@ -178,12 +183,16 @@ def feature_store_stream(spark: SparkSession, folder: str, out: str, start=DEFAU
         (ATTRIBUTES, "silver_attributes", silver.silver_attributes, SILVER_ATTRIBUTE_SCHEMA),
         (CLICKSTREAM, "silver_clickstream", silver.silver_clickstream, SILVER_CLICKSTREAM_SCHEMA),
     ):
-        silver_path = f"{out}/{name}"
-        append_to_table(_silver_stream(spark, folder, table, clean, start, end), silver_path)
-        silver_tables[name] = read_table_stream(spark, silver_path, schema)
+        append_to_table(_silver_stream(spark, folder, table, clean, start, end), f"{out}/{name}")
+        silver_tables[f"{out}/{name}"] = schema
     path = f"{out}/feature_store"
-    rows = gold.feature_store(
-        silver_tables["silver_financials"], silver_tables["silver_attributes"], silver_tables["silver_clickstream"]
-    )
-    append_to_table(rows, path)
-    return _read_table(spark, path, FEATURE_STORE_SCHEMA)
+
+    def append_features(batch: DataFrame, batch_id: int) -> None:
+        keys = batch.where(f"{CUSTOMER} is not null").distinct()
+        changed = [_read_table(spark, place, schema).join(keys, KEYS, "left_semi") for place, schema in silver_tables.items()]
+        gold.feature_store(*changed).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    _run(_keys_stream(spark, silver_tables).writeStream.foreachBatch(append_features), f"{path}/_checkpoint")
+    rows = _read_table(spark, path, StructType([*FEATURE_STORE_SCHEMA.fields, StructField("batch_id", LongType())]))
+    last = rows.groupBy(*KEYS).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [*KEYS, "batch_id"]).select(FEATURE_STORE_SCHEMA.fieldNames())
