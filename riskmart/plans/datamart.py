@@ -42,7 +42,7 @@ from riskmart.schemas import (
     SNAPSHOT,
     SOURCE_TABLES,
 )
-from riskmart.sources.store import Progress, files_signature, table_path, version_path
+from riskmart.sources.store import Progress, files_signature, table_path, version_path, write_months
 from riskmart.sources.versions import Months, TableVersions, read_runs, write_run
 
 SILVER_SOURCES = {

@@ -7,10 +7,8 @@ so the final stored result equals the batch job over the same rows.
 Every query checkpoints its progress next to its output, so a restarted
 query neither loses nor repeats rows: append jobs use the file sink, whose
 commit log makes each micro-batch visible exactly once; stateful jobs keep
-their state in the state store and write each micro-batch's changed keys to
-their own ``batch_id`` partition, which a replay of that batch overwrites.
-Their results only move one way (counts grow, the first delinquent mob only
-falls), so the current answer is the max or min over the stored changes.
+their state in the state store and store each micro-batch's changed keys (see
+``riskmart.streaming.changes``).
 """
 
 from __future__ import annotations
@@ -41,26 +39,19 @@ from riskmart.schemas import (
     SILVER_LOAN_SCHEMA,
     SNAPSHOT,
 )
+from riskmart.streaming.changes import Changes
 
 
-def file_glob(table: str) -> str:
-    """Files of one table in the landing folder."""
-    return f"{table}*.parquet"
-
-
-def landing_schema(spark: SparkSession, folder: str, table: str) -> StructType:
-    """Schema of a table's landed files, read from Parquet footers."""
-    return spark.read.option("pathGlobFilter", file_glob(table)).parquet(folder).schema
+def landed_files(folder: str, table: str) -> str:
+    """Where one table lands: files, or folders of files, named after it."""
+    return f"{folder.rstrip('/')}/{table}*.parquet"
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A table's landed files as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(landing_schema(spark, folder, table))
-        .option("pathGlobFilter", file_glob(table))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    files = landed_files(folder, table)
+    schema = spark.read.parquet(files).schema  # read from Parquet footers
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -76,16 +67,6 @@ def append_to_table(stream: DataFrame, path: str, partition_col: str | None = SN
     _run(writer, f"{path}/_checkpoint")
 
 
-def upsert_changes(stream: DataFrame, path: str, mode: str = "update") -> None:
-    """Write each micro-batch's changed aggregate rows to its own batch
-    partition; replaying a batch replaces just that partition."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    _run(stream.writeStream.outputMode(mode).foreachBatch(write_batch), f"{path}/_checkpoint")
-
-
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
@@ -117,14 +98,28 @@ def label_store_stream(spark: SparkSession, folder: str, out: str, start=DEFAULT
     return _read_table(spark, path, LABEL_SCHEMA)
 
 
+def month_count_changes(spark: SparkSession, out: str) -> Changes:
+    """Where the running counts per snapshot date are kept; a count only grows."""
+    return Changes(spark, f"{out}/loan_month_counts", f"{SNAPSHOT} date, rows bigint", [SNAPSHOT], F.max("rows"))
+
+
 def loan_stream_month_counts(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Running count of landed loan rows per snapshot date value (any day,
     NULL as its own group).  State is one counter per distinct date."""
-    path = f"{out}/loan_month_counts"
+    changes = month_count_changes(spark, out)
     counts = read_landing(spark, folder, LOANS).groupBy(SNAPSHOT).agg(F.count(F.lit(1)).alias("rows"))
-    upsert_changes(counts, path)
-    stored = spark.read.schema("snapshot_date date, rows bigint, batch_id bigint").parquet(path)
-    return stored.groupBy(SNAPSHOT).agg(F.max("rows").alias("rows"))
+    _run(counts.writeStream.outputMode("update").foreachBatch(changes.add), changes.checkpoint)
+    return changes.read()
+
+
+def first_delinquency_changes(spark: SparkSession, out: str) -> Changes:
+    """Where each loan's first delinquent month is kept; it only moves back."""
+    schema = f"loan_id string, first struct<mob: int, {SNAPSHOT}: date, {CUSTOMER}: string>"
+    return Changes(spark, f"{out}/first_delinquency", schema, ["loan_id"], F.min("first"))
+
+
+def first_delinquency_rows(first: DataFrame) -> DataFrame:
+    return first.select("loan_id", f"first.{CUSTOMER}", F.col("first.mob").alias("first_mob"), f"first.{SNAPSHOT}")
 
 
 def first_delinquency_stream(
@@ -135,20 +130,11 @@ def first_delinquency_stream(
     The state per loan is the least (mob, snapshot_date) seen at or past the
     threshold, so a late row at an earlier mob moves the answer back.
     """
-    path = f"{out}/first_delinquency"
+    changes = first_delinquency_changes(spark, out)
     loans = _silver_stream(spark, folder, LOANS, silver.silver_loans, start, end)
-    first = loans.where(F.col("dpd") >= dpd).groupBy("loan_id").agg(
-        F.min(F.struct("mob", SNAPSHOT, "Customer_ID")).alias("first")
-    )
-    upsert_changes(first, path)
-    stored = spark.read.parquet(path)
-    best = stored.groupBy("loan_id").agg(F.min("first").alias("first"))
-    return best.select(
-        "loan_id",
-        F.col("first.Customer_ID").alias("Customer_ID"),
-        F.col("first.mob").alias("first_mob"),
-        F.col(f"first.{SNAPSHOT}").alias(SNAPSHOT),
-    )
+    first = loans.where(F.col("dpd") >= dpd).groupBy("loan_id").agg(F.min(F.struct("mob", SNAPSHOT, CUSTOMER)).alias("first"))
+    _run(first.writeStream.outputMode("update").foreachBatch(changes.add), changes.checkpoint)
+    return first_delinquency_rows(changes.read())
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskmart import runs
 from riskmart.sources.raw import read_source
 from riskmart.streaming import streams
+from riskmart.streaming.changes import Changes
 
 from table_comparison import as_bag
 
@@ -60,3 +61,21 @@ def test_restarted_loan_streams_equal_the_batch_answers(spark, data_root, delive
     assert as_bag(counts.collect()) == as_bag(every.collect())
     late = runs.silver_loans_rows(spark, source).where("dpd >= 60").groupBy("loan_id").agg(F.min("mob").alias("first_mob"))
     assert as_bag(first.select("loan_id", "first_mob").collect()) == as_bag(late.collect())
+
+
+def test_folding_changes_no_result_and_leaves_few_files(spark, tmp_path):
+    changes = Changes(spark, str(tmp_path), "day int, rows bigint", ["day"], F.max("rows"))
+    expected = {}
+    for number in range(9):
+        batch = {number % 4: number, None: 10 * number}
+        expected |= batch
+        changes.add(spark.createDataFrame(list(batch.items()), "day int, rows bigint"), number)
+        if number in (3, 6):
+            changes.fold()
+            assert dict(map(tuple, changes.current().collect())) == expected
+        assert dict(map(tuple, changes.read().collect())) == expected
+    changes.add(spark.createDataFrame([(0, 8), (None, 80)], "day int, rows bigint"), 8)  # repeated after a stop
+    for _ in range(3):
+        changes.fold()
+    assert dict(map(tuple, changes.current().collect())) == expected
+    assert len(list(tmp_path.rglob("*.parquet"))) < 12
