@@ -266,3 +266,34 @@ def mob_consistency_check(loans: DataFrame) -> DataFrame:
         & F.col("installment_num").isNotNull()
         & (F.col("installment_num") != F.col("expected_installment"))
     )
+
+
+def loan_ledger_check(loans: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Loans and months whose balance or arrears don't follow from the month before.
+
+    A row fits if it follows from any row of its loan one month earlier.  Those
+    rows are gathered per loan and month before the join, so repeated deliveries
+    don't multiply.  A comparison that needs a missing value doesn't count, and a
+    month without one before it is never reported.
+    """
+    c = F.col
+    states = loans.groupBy("loan_id", F.add_months("snapshot_date", 1).alias("snapshot_date")).agg(
+        F.collect_set(F.struct("balance", "overdue_amt")).alias("earlier")
+    )
+
+    def breaks(off) -> Column:
+        """Whether at least one difference is known and none is within the tolerance."""
+        known = F.exists("earlier", lambda e: off(e).isNotNull())
+        return known & ~F.exists("earlier", lambda e: F.coalesce(F.abs(off(e)) <= tolerance, F.lit(False)))
+
+    def balance_off(earlier: Column) -> Column:
+        return c("balance") - (earlier["balance"] - c("paid_amt"))
+
+    def arrears_off(earlier: Column) -> Column:
+        due = earlier["overdue_amt"] + c("due_amt") - c("paid_amt")
+        return c("overdue_amt") - F.when(due < 0, 0.0).otherwise(due)
+
+    rows = loans.join(states, ["loan_id", "snapshot_date"]).groupBy("loan_id", "snapshot_date").agg(
+        F.count("*").alias("rows"), F.count_if(breaks(balance_off)).alias("balance_breaks"), F.count_if(breaks(arrears_off)).alias("arrears_breaks")
+    )
+    return rows.where("balance_breaks > 0 or arrears_breaks > 0")

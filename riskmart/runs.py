@@ -357,6 +357,11 @@ def mob_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.mob_consistency_check(read_source(spark, folder, LOANS))
 
 
+def loan_ledger_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans whose balance or arrears don't follow from their payments."""
+    return reports.loan_ledger_check(_snapshots(spark, folder, LOANS))
+
+
 def default_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Default risk of every loan whose customer was known when it started,
     loans without an outcome yet included."""
