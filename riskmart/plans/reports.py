@@ -297,3 +297,23 @@ def loan_ledger_check(loans: DataFrame, tolerance: float = 0.005) -> DataFrame:
         F.count("*").alias("rows"), F.count_if(breaks(balance_off)).alias("balance_breaks"), F.count_if(breaks(arrears_off)).alias("arrears_breaks")
     )
     return rows.where("balance_breaks > 0 or arrears_breaks > 0")
+
+
+def training_loss_audit(labels: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Why labelled loans have no features to learn from, and how often they turn bad.
+
+    ``labels`` has ``Customer_ID``, ``loan_start_date`` and ``label``.  ``sources``
+    names an outcome for each table of customer rows: 'kept' for the feature store,
+    and for the others what it means if they hold no row up to the loan's start.
+    The first that applies counts.  Only each customer's earliest month in a table
+    matters, so repeated rows change nothing.
+    """
+    known, outcome = labels, F.when(F.col("loan_start_date").isNull(), "start_unknown")
+    for name, rows in sources.items():
+        known = known.join(rows.groupBy("Customer_ID").agg(F.min("snapshot_date").alias(name)), "Customer_ID", "left")
+        present = F.coalesce(F.col(name) <= F.col("loan_start_date"), F.lit(False))
+        outcome = outcome.when(present if name == "kept" else ~present, name)
+    counts = known.groupBy(outcome.otherwise("no_common_month").alias("outcome")).agg(
+        F.count("*").alias("rows"), F.sum("label").cast("bigint").alias("bads")
+    )
+    return counts.withColumn("bad_rate", F.col("bads") / F.col("rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.dates import month_starts
 from riskmart.models.default_risk import backtest, loans_to_score, train_and_score
 from riskmart.operators import cleaning, joins
+from riskmart.operators.delinquency import dpd_flag
 from riskmart.operators.profiling import rows_by_month
 from riskmart.operators.snapshots import snapshot_filter as filter_snapshots
 from riskmart.plans import feature_quality, gold, profiles, reports, silver
@@ -29,6 +30,8 @@ from riskmart.schemas import (
     FEATURE_STORE,
     FEATURE_STORE_SCHEMA,
     FINANCIALS,
+    LABEL_DPD,
+    LABEL_MOB,
     LABEL_SCHEMA,
     LABEL_STORE,
     LOANS,
@@ -393,6 +396,23 @@ def feature_correlation_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return feature_quality.correlation_by_year(feature_store(spark, folder))
 
 
+def training_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Why labelled loans never reach the table that risk models learn from."""
+    labels = silver_loans_rows(spark, folder).where(F.col("mob") == LABEL_MOB)
+    fin, attr, click = stored_feature_silver(spark, folder, "training_loss_audit")
+    return reports.training_loss_audit(
+        labels.select(CUSTOMER, "loan_start_date", dpd_flag(LABEL_DPD).alias("label")),
+        {
+            "kept": gold.feature_store(fin, attr, click),
+            "financials_missing": _snapshots(spark, folder, FINANCIALS),
+            "financials_rejected": fin,
+            "attributes_missing": _snapshots(spark, folder, ATTRIBUTES),
+            "attributes_rejected": attr,
+            "clickstream_missing": click,
+        },
+    )
+
+
 def default_risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Bad rates by score band on label months after those the model learned from."""
     root = new_run_folder(spark, "default_risk_backtest")

@@ -5,6 +5,7 @@ All rows built here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from riskmart import runs
 from riskmart.models.default_risk import backtest, score_bands
 from riskmart.operators.joins import with_features_known_at
+from riskmart.plans import reports
 from riskmart.plans.datamart import merge_month
 from riskmart.sources.store import write_months
 
@@ -66,3 +68,22 @@ def test_merging_a_month_twice_changes_nothing(spark, tmp_path):
     for _ in range(2):
         merge_month(rows.withColumn("id", F.col("id") + 10), path, "2024-02-01")
         assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 12, 12]
+
+
+def test_training_losses_name_the_first_reason(spark, data_root):
+    # Customers made up for the test; each table lists who it knows, and from which month on.
+    tables = {"kept": {"a": 1}, "financials_missing": {"a": 1, "b": 1, "c": 1, "late": 9}, "financials_rejected": {"a": 1, "c": 1}, "attributes_missing": {"a": 1, "c": 1}}
+    sources = {
+        name: spark.createDataFrame([(who, dt.date(2023, month, 1)) for who, month in known.items()] * 2, "Customer_ID string, snapshot_date date")
+        for name, known in tables.items()
+    }
+    start = dt.date(2023, 5, 1)
+    loans = [("a", start, 1), ("a", None, 0), ("b", start, 1), ("b", start, 0), ("c", start, 0), ("late", start, 1), ("nobody", start, 0)]
+    labels = spark.createDataFrame(loans, "Customer_ID string, loan_start_date date, label int")
+    found = {tuple(r) for r in reports.training_loss_audit(labels, sources).collect()}
+    assert found == {
+        ("kept", 1, 1, 1.0), ("start_unknown", 1, 0, 0.0), ("financials_rejected", 2, 1, 0.5), ("no_common_month", 1, 0, 0.0), ("financials_missing", 2, 1, 0.5),
+    }
+    folder = str(data_root / "sf0.001")
+    audit = runs.training_loss_audit(spark, folder).collect()
+    assert sum(r.rows for r in audit) == runs.label_rows(spark, folder).count()
