@@ -35,11 +35,20 @@ def non_null_counts(df: DataFrame, table_name: str, na_tokens: bool) -> DataFram
     ).select("table_name", "column_name", "non_null")
 
 
-def approx_distinct_counts(df: DataFrame, table_name: str, na_tokens: bool, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct present values per column, one pass."""
-    est = df.agg(
-        *[F.approx_count_distinct(present(df, c, na_tokens), rsd).cast("double").alias(c) for c in df.columns]
-    )
+def approx_distinct(value: Column, precision: int = 14) -> Column:
+    """HyperLogLog estimate of a column's distinct present values, 0.8 % off on average.
+
+    Each sketch is one small binary value.  ``approx_count_distinct`` at this
+    precision keeps over a thousand numbers a column in the plan itself, which
+    takes more than 1 GB of heap for a table of twenty columns.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision)), F.lit(0)).cast("double")
+
+
+def approx_distinct_counts(df: DataFrame, table_name: str, na_tokens: bool) -> DataFrame:
+    """Estimated distinct present values per column, in one pass."""
+    est = df.agg(*[approx_distinct(present(df, c, na_tokens)).alias(c) for c in df.columns])
     return _unpivot_one_row(
         est.withColumn("table_name", F.lit(table_name)), df.columns, "distinct_values", ["table_name"]
     ).select("table_name", "column_name", "distinct_values")
@@ -136,11 +145,15 @@ def flag_rate_by_group(df: DataFrame, keys: list[str], flag: Column) -> DataFram
 def duplicate_keys(df: DataFrame, table_name: str, key_cols: list[str], id_col: str) -> DataFrame:
     """Keys on more than one row, with how many distinct versions they hold.
 
-    Two aggregations: first by whole row (map-side combine collapses exact
+    Only the keys and 128 bits of hash of each row are shuffled, not the rows.
+    Two aggregations: first by key and hash (map-side combine collapses exact
     repeats before the shuffle), then by key over the versions.  A key with
     very many rows is pre-aggregated per task, never gathered in one place.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # The hash skips nulls, so which columns are null is hashed as well.
+    content = [F.concat(*(F.col(c).isNull().cast("string") for c in df.columns)), *df.columns]
+    rows = df.select(*key_cols, F.xxhash64(*content).alias("_x"), F.xxhash64(F.lit("row"), *content).alias("_y"))
+    versions = rows.groupBy(*key_cols, "_x", "_y").agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(*key_cols).agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )

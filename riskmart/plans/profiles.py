@@ -158,21 +158,21 @@ def join_loss_audit(spark: SparkSession, fin: DataFrame, attr: DataFrame, click:
     )
 
 
-def approx_distinct_customers(sources: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per table and date value."""
+def approx_distinct_customers(sources: dict[str, DataFrame]) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per table and date value."""
     return _union(
         [
-            df.groupBy(SNAPSHOT).agg(F.approx_count_distinct(CUSTOMER, rsd).cast("double").alias("customers"))
+            df.groupBy(SNAPSHOT).agg(profiling.approx_distinct(F.col(CUSTOMER)).alias("customers"))
             .select(F.lit(name).alias("table_name"), SNAPSHOT, "customers")
             for name, df in sources.items()
         ]
     )
 
 
-def approx_distinct_profile(sources: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(sources: dict[str, DataFrame]) -> DataFrame:
     """Estimated distinct present values of every column of every table."""
     return _union(
-        [profiling.approx_distinct_counts(df, name, name in TEXT_TABLES, rsd) for name, df in sources.items()]
+        [profiling.approx_distinct_counts(df, name, name in TEXT_TABLES) for name, df in sources.items()]
     )
 
 

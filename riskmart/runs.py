@@ -18,7 +18,7 @@ from riskmart.operators import cleaning, joins
 from riskmart.operators.delinquency import dpd_flag
 from riskmart.operators.profiling import rows_by_month
 from riskmart.operators.snapshots import snapshot_filter as filter_snapshots
-from riskmart.plans import feature_quality, gold, profiles, reports, silver
+from riskmart.plans import feature_quality, forecast, gold, profiles, reports, silver
 from riskmart.plans.datamart import STEPS, Datamart, build_datamart
 from riskmart.schemas import (
     ATTRIBUTES,
@@ -35,6 +35,7 @@ from riskmart.schemas import (
     LABEL_SCHEMA,
     LABEL_STORE,
     LOANS,
+    OUTCOME_END,
     SILVER_ATTRIBUTE_SCHEMA,
     SILVER_ATTRIBUTES,
     SILVER_CLICKSTREAM,
@@ -348,6 +349,13 @@ def roll_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.roll_rate_by_month(silver_loans_rows(spark, folder))
 
 
+def delinquency_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans expected to be late in each month after the last full one, and those that were."""
+    loans = silver_loans_rows(spark, folder, START, OUTCOME_END)
+    root = new_run_folder(spark, "delinquency_forecast_backtest")
+    return forecast.forecast_backtest(spark, loans, END, lambda rows, name: stored_rows(rows, f"{root}/{name}"))
+
+
 def delinquency_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delinquency_summary_by_month(silver_loans_rows(spark, folder))
 

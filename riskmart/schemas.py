@@ -37,6 +37,8 @@ CUSTOMER = "Customer_ID"
 # Default run: the loan book's origination window, and the label definition.
 DEFAULT_START = "2023-01-01"
 DEFAULT_END = "2024-12-01"
+#: Month in which the last loans of the default range end.
+OUTCOME_END = "2025-10-01"
 DEFAULT_RUN_DATE = "2025-01-01"
 LABEL_DPD = 60
 LABEL_MOB = 7
