@@ -108,12 +108,14 @@ def _later_runs(islands: DataFrame, min_words: int) -> DataFrame:
 
 
 def _all_but_first(runs: DataFrame) -> DataFrame:
-    """Runs whose ``content`` occurs earlier, by document id and line."""
+    """Runs whose ``content`` occurs earlier, by document id and line, and not
+    overlapping: of a line repeated many times in a row, one whole run stays."""
     place = F.struct("doc", "at")
     runs = stored(runs, JOB)
     first = runs.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("members"))
     first = stored(first.where("members > 1").drop("members"), JOB)
-    return runs.join(first, "content").where(place != F.col("first")).select("doc", "at", "size")
+    apart = (F.col("doc") != F.col("first.doc")) | (F.col("at") >= F.col("first.at") + F.col("size"))
+    return runs.join(first, "content").where(apart).select("doc", "at", "size")
 
 
 def without_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -122,7 +124,8 @@ def without_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFram
 
     A run is one or more whole lines with at least ``min_words`` words in all.
     Its first copy, by document id and line, stays; shorter repeats stay too.
-    A text that consists of later copies becomes empty.  Rows that repeat both
+    A text that consists of later copies becomes empty; an empty table gives an
+    empty result.  Rows that repeat both
     id and text get equal results.  A null text stays null; other columns pass
     unchanged, except that a column named ``deleted_lines`` is replaced.
     """

@@ -2,7 +2,7 @@
 
 Patterns find candidates: private key blocks, strings with the prefix of a known
 kind of key, long strings with digits, and whatever is assigned to a name like
-``password``.  The forest then judges each occurrence by its length, how its
+``password``, given to a program as a login or written into an address.  The forest then judges each occurrence by its length, how its
 characters alternate, how much of it dictionary words cover, whether it is part
 of a path, and the words beside it.  One occurrence judged a secret makes the
 value one everywhere in its text.  Everything runs as column expressions within a row, so a scan
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 _KEY_LINE = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
 #: Line breaks may be escaped, and header lines may stand before the key.
 KEY_BLOCK = (
-    r"-----BEGIN " + _KEY_LINE + r"(?:[\s\\rn\"']{0,20}[A-Z][A-Za-z-]{2,30}: [^\n\\]{1,200}){0,9}"
+    r"-----BEGIN " + _KEY_LINE + r"(?:[\s\\rn\"']*+[A-Z][A-Za-z-]++: [^\n\\]++)*+"
     r"[A-Za-z0-9+/=\s\\\"',>]*+-----END " + _KEY_LINE
 )
 KNOWN_KEY = (
     r"(?<![A-Za-z0-9])(?:A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[a-z]-|[prs]k_(?:live|test)_|sk-|SG\.|hf_|npm_|pypi-|eyJ)"
-    r"[A-Za-z0-9_+/=-]{12,}+(?:\.[A-Za-z0-9_+/=-]++){0,9}"
+    r"[A-Za-z0-9_+/=-]{12,}+(?:\.[A-Za-z0-9_+/=-]++)*+"
 )
 #: Starts only where a run of such characters does, so a long run is read once.
 LONG_STRING = r"(?<![A-Za-z0-9_+/-])([_+/-]*+)((?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/-]{11,}+={0,2})"
@@ -42,15 +42,19 @@ ASSIGNMENT = (
 )
 ASSIGNED = (
     r"(?<=\\\")[^\"\\\n]++(?=\\\")"
-    r"|(?<=\")[^\"\\\n]*+(?:\\.[^\"\\\n]*+){0,500}+(?=\")|(?<=')[^'\\\n]*+(?:\\.[^'\\\n]*+){0,500}+(?=')"
+    r"|(?<=\")[^\"\\\n]*+(?:\\.[^\"\\\n]*+)*+(?=\")|(?<=')[^'\\\n]*+(?:\\.[^'\\\n]*+)*+(?=')"
     r"|[^\s\"'<>]*[^\s\"'<>,;.)\]}]"
 )
+#: The password in scheme://user:password@host, or after an option like -u user:password.
+ADDRESS_LOGIN = r"(://[^\s/:@\"'<>]*+:)([^\s/@\"'<>]++)(?=@)"
+OPTION_LOGIN = r"(\s(?:-u|--user)[ =][\"']?[^\s:\"'<>]++:)([^\s\"'<>]++)"
 #: Stands around findings while a text is taken apart.
 EDGE = "\x01"
 #: Each pattern with its replacement, which puts edges around the finding.
 PATTERNS = [
     (f"({KEY_BLOCK}|{KNOWN_KEY})|{LONG_STRING}", f"$2{EDGE}$1$3{EDGE}"),
     (f"({ASSIGNMENT})({ASSIGNED})", f"$1{EDGE}$2{EDGE}"),
+    (f"{ADDRESS_LOGIN}|{OPTION_LOGIN}", f"$1$3{EDGE}$2$4{EDGE}"),
 ]
 #: Words that stand before secrets, and before strings that only look like one.
 TELLING = r"(?i)pass|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private"
@@ -64,10 +68,7 @@ DICTIONARY = (
     "update user value version video water which window with word work world would year your key api the and for"
 ).split()
 BESIDE = 28
-#: Characters of a finding that it is judged by.
-JUDGED = 1000
-#: Shorter secrets are masked only where they stand alone, not inside words.
-SHORT = 12
+PRINTABLE = [chr(code) for code in range(33, 127)]
 MASK = "[SECRET]"
 
 
@@ -77,12 +78,14 @@ def _share(value: Column, pattern: str) -> Column:
 
 
 def _features(found: Column) -> Column:
-    value, before, after = found["head"], found["before"], found["after"]
-    runs = F.size(F.regexp_extract_all(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"), F.lit(0)))
+    value, before, after = found["value"], found["before"], found["after"]
+    # Counted in place: a finding may be as long as its text.
+    runs = F.regexp_count(value, F.lit("[a-z]++|[A-Z]++|[0-9]++|[^a-zA-Z0-9]++"))
+    kinds = F.size(F.filter(F.lit(PRINTABLE), lambda character: F.contains(value, character)))
     numbers = {
         "length": F.length(value),
         "alternation": runs / F.length(value),
-        "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(F.length(value), F.lit(64)),
+        "variety": kinds / F.least(F.length(value), F.lit(64)),
         "dictionary": _share(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
         "digits": _share(value, "[0-9]"),
         "capitals": _share(value, "[A-Z]"),
@@ -91,6 +94,7 @@ def _features(found: Column) -> Column:
         "path": (F.length(value) - F.length(F.replace(value, F.lit("/"), F.lit("")))) + before.rlike(r"[/\\.@]$").cast("int") + after.isin("/", "\\", "@").cast("int"),
         "telling": before.rlike(TELLING).cast("int"),
         "harmless": before.rlike(HARMLESS).cast("int"),
+        "login": before.rlike(r":$").cast("int") * (after == "@").cast("int") + before.rlike(r"\s(-u|--user)[ =]\S+:$").cast("int"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("int"),
         "unspoken": _share(F.lower(value), "[b-df-hj-np-tv-xz0-9]{4,}"),
         "code": value.rlike(r"^[$%{<*]+[A-Za-z{(*]|[A-Za-z_]\(|^[A-Za-z_]+([.:]+[A-Za-z_]+)+$|[a-z],? [a-z]").cast("int"),
@@ -98,7 +102,7 @@ def _features(found: Column) -> Column:
     return F.struct(found["value"].alias("value"), *(c.cast("double").alias(n) for n, c in numbers.items()))
 
 
-FEATURES = ["length", "alternation", "variety", "dictionary", "digits", "capitals", "hex", "separators", "path", "telling", "harmless", "assigned", "unspoken", "code"]
+FEATURES = ["length", "alternation", "variety", "dictionary", "digits", "capitals", "hex", "separators", "path", "telling", "harmless", "login", "assigned", "unspoken", "code"]
 
 
 def labelled_findings(count: int = 6000, seed: int = 7) -> list[tuple[str, int]]:
@@ -111,6 +115,10 @@ def labelled_findings(count: int = 6000, seed: int = 7) -> list[tuple[str, int]]
     hexes, names = "0123456789abcdef", ["password", "secret", "token", "api_key", "auth_token", "access_key", "client_secret", "passwd"]
     assign = lambda value: f"{rng.choice(names)}{rng.choice(['=', ': ', ' = '])}{(q := rng.choice(['', chr(34), chr(39)]))}{value}{q}"
 
+    def login(password: str) -> str:
+        who = spoken()
+        return rng.choice([f"{rng.choice(['postgres', 'mysql', 'https', 'redis', 'amqp'])}://{who}:{password}@{word()}.example.com/{word()}", f"curl -u {who}:{password} {word()}"])
+
     def key_block() -> str:
         kind, end, body = rng.choice(["", "RSA ", "EC ", "ENCRYPTED "]), rng.choice(["\n", "\\n"]), rng.choice([hexes, letters + "+/"])
         headers = rng.choice([[], ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{pick('0123456789ABCDEF', 32)}", ""]])
@@ -125,6 +133,8 @@ def labelled_findings(count: int = 6000, seed: int = 7) -> list[tuple[str, int]]
         lambda: rng.choice(["ghp_", "xoxb-", "sk_live_", "AIza"]) + pick(letters, rng.randint(28, 40)),
         lambda: assign(pick(letters + "!@#$%^&*?", rng.randint(7, 16))),
         lambda: assign(spoken().capitalize() + rng.choice(["", "@", "_", "#"]) + pick(string.digits, rng.randint(2, 4)) + rng.choice(["", "!", "?", "$"])),
+        lambda: assign(pick(string.ascii_lowercase, rng.randint(9, 20))),
+        lambda: login(rng.choice([pick(letters, rng.randint(6, 24)), pick(string.ascii_lowercase, rng.randint(7, 16)), spoken() + rng.choice(["", "!", "-"]) + pick(string.digits, 3), spoken() + spoken()])),
         key_block,
     ]
     others = [
@@ -132,6 +142,8 @@ def labelled_findings(count: int = 6000, seed: int = 7) -> list[tuple[str, int]]
         lambda: assign(rng.choice(["None", "null", "true", "false", "string", "str", "required", "********", "xxxxxx", "...", "1", "0", str(rng.randint(2, 9999))])),
         lambda: assign(rng.choice(["{0}.{1}", "get_{0}()", "{0}.{1}({0}", "${0}", "${{{0}}}", "<{0}>", "{{{{{0}}}}}", "your_{0}_{1}", "{0}_{1}", "{0}-{1}"]).format(spoken(), rng.choice(DICTIONARY))),
         lambda: f'{rng.choice(names)}: "{" ".join(spoken() for _ in range(rng.randint(2, 12)))}"',
+        lambda: login(rng.choice(["password", "pass", "secret", "PASSWORD", "${PASS}", "$PASSWORD", "{password}", "****", "xxxx", "%s"])),
+        lambda: f"docker run -u {rng.randint(0, 2000)}:{rng.randint(0, 2000)} {word()}",
         lambda: pick(string.digits, rng.randint(12, 19)),
         lambda: f"{rng.choice(['id', 'uuid', 'order', 'request'])} {uuid.UUID(int=rng.getrandbits(128))}",
         lambda: f"{rng.choice(['commit', 'sha1', 'md5', 'checksum', 'etag', 'revision', 'build'])}{rng.choice([' ', ': ', '='])}{pick(hexes, rng.choice([32, 40, 64]))}",
@@ -192,7 +204,7 @@ def _occurrences(text: Column, pattern: str, edged: str) -> Column:
     def between(parts: Column) -> Column:
         places = F.slice(F.sequence(F.lit(1), F.size(parts), F.lit(2)), F.lit(1), F.floor(F.size(parts) / 2).cast("int"))
         return F.transform(places, lambda i: F.struct(
-            F.get(parts, i).alias("value"), F.left(F.get(parts, i), F.lit(JUDGED)).alias("head"),
+            F.get(parts, i).alias("value"),
             F.right(F.get(parts, i - 1), F.lit(BESIDE)).alias("before"), F.left(F.get(parts, i + 1), F.lit(1)).alias("after"),
         ))
 
@@ -228,8 +240,7 @@ def secrets_in(text: str | Column, forest: list[Branch | float], least: float =
     def distinct(found: Column) -> Column:
         def one(value: Column) -> Column:
             scores = F.transform(F.filter(found, lambda other: other["value"] == value), lambda other: other["score"])
-            short_at = F.length(F.get(F.split(text, _alone(value), F.lit(2)), F.lit(0))) + 1
-            at = F.when(F.length(value) < SHORT, short_at).otherwise(F.instr(text, value))
+            at = F.length(F.get(F.split(text, _alone(value), F.lit(2)), F.lit(0))) + 1
             return F.struct(value.alias("value"), at.alias("at"), F.array_max(scores).alias("score"))
 
         return F.transform(F.array_distinct(F.transform(found, lambda other: other["value"])), one)
@@ -242,18 +253,17 @@ def find_secrets(documents: DataFrame, forest: list[Branch | float]) -> DataFram
     and ``value_sha256``, which lets findings be compared without showing them.
 
     A secret that repeats in a document is one finding.  Null and empty texts
-    have none; other columns are ignored; repeated rows each get their findings.
+    have none; other columns are ignored; repeated rows each get their findings;
+    an empty table gives an empty result.
     """
     found = documents.select("doc_id", F.inline(secrets_in("text", forest)))
     return found.select("doc_id", "at", F.length("value").alias("n_chars"), "score", F.sha2("value", 256).alias("value_sha256"))
 
 
 def mask_secrets(documents: DataFrame, forest: list[Branch | float]) -> DataFrame:
-    """``documents`` with every occurrence of a secret in ``text`` masked.  All
-    rows and columns stay; a null text stays null."""
-    def mask(text: Column, value: Column) -> Column:
-        return F.when(F.length(value) < SHORT, F.regexp_replace(text, _alone(value), F.lit(MASK))).otherwise(F.replace(text, value, F.lit(MASK)))
-
+    """``documents`` with every occurrence of a secret in ``text`` masked, except
+    inside longer words.  All rows and columns stay; a null text stays null, and
+    an empty table gives an empty result."""
     # Longer ones first, as a secret may hold another.
     ordered = F.array_sort(F.transform(secrets_in("text", forest), lambda found: F.struct((-F.length(found["value"])).alias("order"), found["value"].alias("value"))))
-    return documents.withColumn("text", F.aggregate(ordered, F.col("text"), lambda text, found: mask(text, found["value"])))
+    return documents.withColumn("text", F.aggregate(ordered, F.col("text"), lambda text, found: F.regexp_replace(text, _alone(found["value"]), F.lit(MASK))))
