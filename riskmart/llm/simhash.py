@@ -84,7 +84,8 @@ def _pairs(variants: DataFrame, max_bits: int) -> DataFrame:
     left = variants.select("key", F.col("print").alias("p"), F.col("first").alias("a"))
     right = variants.select("key", F.col("print").alias("q"), F.col("first").alias("b"))
     close = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_bits
-    return left.join(right, (left.key == right.key) & (F.col("p") < F.col("q")) & close).select("a", "b")
+    # Each fingerprint has dozens of variants, which Spark's size estimate leaves out.
+    return left.join(right.hint("merge"), (left.key == right.key) & (F.col("p") < F.col("q")) & close).select("a", "b")
 
 
 def _crowded_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
