@@ -42,16 +42,20 @@ from riskmart.schemas import (
 from riskmart.streaming.changes import Changes
 
 
+#: Bytes of landed files per micro-batch.  Each batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 256 << 20
+
+
 def landed_files(folder: str, table: str) -> str:
     """Where one table lands: files, or folders of files, named after it."""
     return f"{folder.rstrip('/')}/{table}*.parquet"
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's landed files as a stream, a few files per micro-batch."""
+def read_landing(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table's landed files as a stream, as many per micro-batch as ``batch_bytes`` hold."""
     files = landed_files(folder, table)
     schema = spark.read.parquet(files).schema  # read from Parquet footers
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(files)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(files)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -137,14 +141,10 @@ def first_delinquency_stream(
     return first_delinquency_rows(changes.read())
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:
-    """A table written by the file sink, as a stream of its committed files."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-        .select(schema.fieldNames())
-    )
+def read_table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by the file sink, as a stream of its committed files.  One
+    micro-batch takes all that are new."""
+    return spark.readStream.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 def _keys_stream(spark: SparkSession, tables: dict[str, StructType]) -> DataFrame:
@@ -160,7 +160,8 @@ def feature_store_stream(spark: SparkSession, folder: str, out: str, start=DEFAU
     into its own silver table as its rows land.  The second stage follows only
     which customers and months those tables received.  It builds their feature
     rows anew from stored silver and appends them, so no join state is kept
-    however long the stream runs.  Silver only grows, so of a customer and month
+    however long the stream runs.  All new files make one batch, since every
+    batch looks through silver once.  Silver only grows, so of a customer and month
     appended more than once, the last batch holds all rows.
     """
     silver_tables = {}

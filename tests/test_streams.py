@@ -63,6 +63,13 @@ def test_restarted_loan_streams_equal_the_batch_answers(spark, data_root, delive
     assert as_bag(first.select("loan_id", "first_mob").collect()) == as_bag(late.collect())
 
 
+def test_small_landed_files_share_a_batch(spark, deliver, tmp_path):
+    for part in range(3):
+        folder = deliver(["lms_loan_daily"], part, 3)
+    streams.loan_stream_month_counts(spark, folder, str(tmp_path / "counts"))
+    assert len(list((tmp_path / "counts").rglob("batch_id=*"))) == 1
+
+
 def test_folding_changes_no_result_and_leaves_few_files(spark, tmp_path):
     changes = Changes(spark, str(tmp_path), "day int, rows bigint", ["day"], F.max("rows"))
     expected = {}
