@@ -70,3 +70,14 @@ def test_csv_types_and_line_breaks(spark, tmp_path):
     assert types == {"id": "string", "long": "double", "flag": "string", "time": "string", "note": "string"}
     assert sorted(map(tuple, csv_io.read_csv_strings(spark, path, na_tokens=False).collect())) == sorted(rows)
     assert csv_io.read_csv_strings(spark, path).where("id is null").count() == 1
+
+
+def test_column_types_are_found_without_reading_the_file_again(spark, tmp_path, capsys):
+    path = str(tmp_path / "t.csv")
+    rows = [("1", "1", "2024-01-01", "2024-01-01", None), ("3000000000", "1.5", "2024-02-01", "7", None)]
+    csv_io.write_csv(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), path)
+    found = csv_io.inferred_column_types(spark, path, "t")
+    expected = {"a": ("bigint", 2), "b": ("double", 2), "c": ("date", 2), "d": ("string", 2), "e": ("string", 0)}
+    assert {r.column_name: (r.inferred_type, r.non_null) for r in found.collect()} == expected
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
