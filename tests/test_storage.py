@@ -14,7 +14,7 @@ from riskmart.plans.datamart import Datamart
 from riskmart.schemas import SOURCE_TABLES
 from riskmart.sources import csv as csv_io
 from riskmart.sources.raw import read_source, read_sources
-from riskmart.sources.store import Progress, write_months
+from riskmart.sources.store import PART_SETTING, Progress, write_months
 
 
 def test_restart_skips_finished_steps_until_sources_change(spark, data_root, tmp_path):
@@ -51,6 +51,23 @@ def test_months_are_stored_in_few_files(spark, tmp_path):
     assert len(list((tmp_path / "t").glob("*/*.parquet"))) == 4
 
 
+def test_stored_months_are_copied_without_a_shuffle(spark, tmp_path):
+    months = [f"2023-0{m}-01" for m in (1, 2, 3, 4)]
+    rows = spark.range(0, 4000, 1, 40).select("id", F.expr("add_months(date'2023-01-01', int(id % 4))").alias("snapshot_date"))
+    write_months(rows, str(tmp_path / "t"), months)
+    stored, before = spark.read.parquet(str(tmp_path / "t")), spark.conf.get(PART_SETTING)
+    spark.sparkContext.setJobGroup("copied months", "one write")
+    counts = write_months(stored, str(tmp_path / "copy"), months, from_months=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("copied months")]
+    assert len(stages) == 1 and len(stages[0]) == 1
+    assert list(counts.values()) == [1000] * 4
+    assert spark.read.parquet(str(tmp_path / "copy")).exceptAll(rows).isEmpty()
+    assert len(list((tmp_path / "copy").glob("*/*.parquet"))) == 4
+    assert spark.conf.get(PART_SETTING) == before
+
+
 def test_rejected_rows_keep_their_delivered_values(spark, data_root):
     folder = str(data_root / "sf0.001")
     fin = read_source(spark, folder, "features_financials")
