@@ -13,7 +13,7 @@ from riskmart.plans import silver
 from riskmart.plans.datamart import Datamart
 from riskmart.schemas import SOURCE_TABLES
 from riskmart.sources import csv as csv_io
-from riskmart.sources.raw import read_source, read_sources
+from riskmart.sources.raw import csv_tables, read_source, read_sources
 from riskmart.sources.store import PART_SETTING, Progress, write_months
 
 
@@ -68,6 +68,19 @@ def test_stored_months_are_copied_without_a_shuffle(spark, tmp_path):
     assert spark.conf.get(PART_SETTING) == before
 
 
+def test_rows_are_written_as_read_without_a_shuffle(spark, tmp_path):
+    months = [f"202{y}-{m:02}-01" for y in range(4) for m in range(1, 13)]  # more than one task writes side by side
+    rows = spark.range(0, 4800, 1, 2).select("id", F.expr("add_months(date'2020-01-01', int(id % 48))").alias("snapshot_date"))
+    spark.sparkContext.setJobGroup("rows as read", "one write")
+    counts = write_months(rows, str(tmp_path / "t"), months, as_read=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("rows as read")]
+    assert len(stages) == 1 and len(stages[0]) == 1
+    assert list(counts.values()) == [100] * 48
+    assert spark.read.parquet(str(tmp_path / "t")).exceptAll(rows).isEmpty()
+
+
 def test_rejected_rows_keep_their_delivered_values(spark, data_root):
     folder = str(data_root / "sf0.001")
     fin = read_source(spark, folder, "features_financials")
@@ -89,6 +102,14 @@ def test_csv_types_and_line_breaks(spark, tmp_path):
     assert csv_io.read_csv_strings(spark, path).where("id is null").count() == 1
 
 
+def test_compressed_csv_files_are_read_like_others(spark, tmp_path):
+    rows = [("a\nb", "1"), ('say "c"', "2"), ("d", None)]
+    csv_io.write_csv(spark.createDataFrame(rows, "note string, n string"), str(tmp_path / "t.csv"), compression="gzip")
+    assert list((tmp_path / "t.csv").glob("*.csv.gz")) and csv_tables(spark, str(tmp_path)) == ["t"]
+    found = csv_io.read_csv_strings(spark, str(tmp_path / "t.csv"), na_tokens=False).collect()
+    assert sorted(map(tuple, found)) == sorted(rows)
+
+
 def test_column_types_are_found_without_reading_the_file_again(spark, tmp_path, capsys):
     path = str(tmp_path / "t.csv")
     rows = [("1", "1", "2024-01-01", "2024-01-01", None), ("3000000000", "1.5", "2024-02-01", "7", None)]
