@@ -14,7 +14,7 @@ from riskmart.plans.datamart import Datamart
 from riskmart.schemas import SOURCE_TABLES
 from riskmart.sources import csv as csv_io
 from riskmart.sources.raw import csv_tables, read_source, read_sources
-from riskmart.sources.store import PART_SETTING, Progress, write_months
+from riskmart.sources.store import PART_SETTING, Progress, open_months, write_months
 
 
 def test_restart_skips_finished_steps_until_sources_change(spark, data_root, tmp_path):
@@ -81,6 +81,17 @@ def test_rows_are_written_as_read_without_a_shuffle(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).exceptAll(rows).isEmpty()
 
 
+def test_tasks_write_their_months_without_sorting(spark, tmp_path):
+    spark.sql(f"create table by_month (id long, month date) using csv partitioned by (month) location '{tmp_path}'")
+    insert = "explain insert into by_month select id, date'2020-01-01' + int(id % 3) from range(9)"
+    try:
+        assert "Sort" in spark.sql(insert).first()[0]
+        with open_months(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("drop table by_month")
+
+
 def test_rejected_rows_keep_their_delivered_values(spark, data_root):
     folder = str(data_root / "sf0.001")
     fin = read_source(spark, folder, "features_financials")
