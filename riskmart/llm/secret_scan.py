@@ -24,6 +24,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.sources.store import work_root
+
 _KEY_LINE = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
 #: Line breaks may be escaped, and header lines may stand before the key.
 KEY_BLOCK = (
@@ -176,10 +178,16 @@ def _read_tree(lines: list[str]) -> Branch | float:
 
 
 def train_forest(spark: SparkSession, trees: int = 24, depth: int = 6) -> list[Branch | float]:
-    """A random forest trained on labelled findings, as plain decision trees."""
+    """A random forest trained on labelled findings, as plain decision trees.
+
+    Their features are checkpointed first.  Else each of the training's plans
+    would hold the text of all findings, and the driver keeps those plans.
+    """
     made = json.dumps([{"text": text, "label": label} for text, label in labelled_findings()])
     rows = spark.range(1).select(F.inline(F.from_json(F.lit(made), "array<struct<text:string,label:int>>")))
-    found = rows.select("label", F.inline(_candidates(F.col("text"))))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+    found = rows.select("label", F.inline(_candidates(F.col("text")))).select("label", *FEATURES).checkpoint()
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1, featureSubsetStrategy="sqrt").fit(vectors)
     return [_read_tree(tree.toDebugString.strip().splitlines()[1:]) for tree in forest.trees]
