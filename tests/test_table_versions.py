@@ -94,3 +94,42 @@ def test_only_changed_months_are_written(spark, sources, built, tmp_path):
     moved = {(table, str(month)) for table, months in after.items() for month, run in months.items() if before[table].get(month) != run}
     assert {month for _, month in moved} == {"2023-09-01"} and len(moved) == 4
     assert mart(spark, sources, tmp_path).refresh_changed().where("rebuilt").isEmpty()
+
+
+def shuffles(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_an_audit_counts_all_tables_together(spark, sources, tmp_path, capsys):
+    audit = mart(spark, sources, tmp_path).audit()
+    assert shuffles(audit, capsys) <= 2  # the counts and the months they are joined to
+    assert sorted((r.layer, r.table_name, str(r.snapshot_date), r.rows) for r in audit.collect()) == sorted(
+        (*table, month, 0) for table in TABLES[:-2] for month in RANGE[:2]
+    )
+
+
+def test_changed_months_are_found_in_any_rows(spark, tmp_path, capsys):
+    """Deliveries made up for the test, with repeated rows, missing values and dates outside the run."""
+
+    def delivery(rows):
+        table = spark.createDataFrame(rows, "id string, note string, snapshot_date string")
+        table = table.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+        return Datamart(spark, {"notes": table, "others": table.drop("note")}, str(tmp_path), *RANGE)
+
+    first, second = "2023-08-01", "2023-09-01"
+    rows = [("a", None, first), ("a", None, first), ("b", "", first), (None, None, second), ("c", "x", None), ("c", "x", "2023-08-15")]
+    stored = delivery(rows)
+    stored.refresh(steps=["bronze/notes", "bronze/others"])
+    stored.switch()
+
+    def changed(rows):
+        return {(r.source, str(r.snapshot_date)) for r in delivery(rows).differences().collect()}
+
+    assert changed(rows[::-1]) == changed(rows[:4]) == set()
+    assert changed([*rows[:2], ("b", None, first), rows[3]]) == {("notes", first)}
+    assert changed([rows[0], rows[2], rows[2], rows[3]]) == {("notes", first), ("others", first)}
+    assert changed(rows[:3]) == {("notes", second), ("others", second)}
+    assert changed([*rows, rows[3]]) == {("notes", second), ("others", second)}
+    assert shuffles(delivery(rows).differences(), capsys) == 1
